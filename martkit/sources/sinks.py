@@ -84,6 +84,9 @@ class FolderStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_current(spark, f"{self.root.rstrip('/')}/{name}")
 
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        return bool(committed_runs(spark, f"{self.root.rstrip('/')}/{name}"))
+
 
 @dataclass
 class JdbcStore:
@@ -102,6 +105,13 @@ class JdbcStore:
             return read_jdbc(spark, self.url, name, self.properties, column, lower, upper, parts)
         return read_jdbc(spark, self.url, name, self.properties)
 
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        try:
+            read_jdbc(spark, self.url, f"(SELECT * FROM {name} WHERE 1 = 0) probe", self.properties).schema
+        except Exception:
+            return False
+        return True
+
 
 def default_store(spark: SparkSession, out: str | None = None) -> FolderStore:
     """The folder store under the job's output root."""
