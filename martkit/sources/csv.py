@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# On read, an unquoted empty field is NULL and a quoted empty field ("") is an empty string. Spark
+# maps both to its nullValue when that is "", so reads use a NUL character, which text never holds.
+READ_NULL_VALUE = "\u0000"
 # Timestamp text format used on both sides: ISO-8601 with microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -33,7 +36,7 @@ def read_csv(
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", READ_NULL_VALUE)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
