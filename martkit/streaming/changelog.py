@@ -1,0 +1,99 @@
+"""Keyed upsert tables kept as an append-only change log.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the keys whose values
+changed. ``append_changes`` stores those rows under ``batch=<id>/attempt=<run id>`` and the
+attempt becomes visible only once its ``_SUCCESS`` marker is written, so:
+
+* a batch replayed after a restart is skipped when one of its attempts already committed, and
+  otherwise written again as a new attempt - every batch lands exactly once;
+* nothing is ever deleted or rewritten, and a half-written attempt is never read.
+
+``read_upserted`` reduces the log to the current table: the row from the newest batch per key.
+Rows may be spread into hash buckets of the key (a partition column) so that readers of a few
+keys prune the rest of the log.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martkit.operators.dedup import Order, keep_first
+from martkit.session import new_run_id
+
+BATCH = "batch"
+ATTEMPT = "attempt"
+BUCKET = "bucket"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempts(spark: SparkSession, target: str) -> dict[int, str]:
+    """For every batch id with a committed attempt, the path of its first committed attempt."""
+    jvm, root, fs = _fs(spark, target)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for batch_dir in fs.listStatus(root):
+        name = batch_dir.getPath().getName()
+        if not (batch_dir.isDirectory() and name.startswith(f"{BATCH}=")):
+            continue
+        attempts = sorted(
+            (a.getPath() for a in fs.listStatus(batch_dir.getPath()) if a.getPath().getName().startswith(f"{ATTEMPT}=")),
+            key=lambda p: p.getName(),
+        )
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+                found[int(name.split("=", 1)[1])] = attempt.toString()
+                break
+    return found
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def append_changes(
+    changes: DataFrame, batch_id: int, target: str, bucket_keys: Sequence[str] | None = None, buckets: int = 64
+) -> bool:
+    """Append one micro-batch of changed rows to the log at ``target`` unless already committed."""
+    spark = changes.sparkSession
+    if batch_id in committed_attempts(spark, target):
+        return False
+    path = f"{target.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={new_run_id()}"
+    writer = changes
+    if bucket_keys:
+        writer = changes.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+        writer.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    else:
+        writer.write.mode("errorifexists").parquet(path)
+    return True
+
+
+def read_log(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every committed change row with its ``batch`` id, or None when nothing is committed yet.
+
+    All committed attempts are read as one dataset; ``batch``, ``attempt`` and ``bucket`` come
+    from the folder names, so filters on them prune folders instead of reading them.
+    """
+    attempts = committed_attempts(spark, target)
+    if not attempts:
+        return None
+    paths = [path for _, path in sorted(attempts.items())]
+    return spark.read.option("basePath", target.rstrip("/")).parquet(*paths)
+
+
+def read_upserted(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The current table: for every key, the columns of its row from the newest batch."""
+    log = read_log(spark, target)
+    if log is None:
+        raise FileNotFoundError(f"no committed batch under {target}")
+    rows = log.select(*columns, BATCH)
+    latest = keep_first(rows, list(keys), [Order(BATCH, descending=True)])
+    return latest.select(*columns)
