@@ -204,14 +204,18 @@ def previous_purchase_table(transactions: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("user_id").orderBy("transaction_date")
     days = days.withColumn("day_before", F.lag("transaction_date").over(by_day))
     joined = copies.join(days, ["user_id", "transaction_date"])
-    is_first = F.col("transaction_id") == F.col("first_id")
+    # The first copy of a day's first purchase follows the previous day; every other row follows
+    # a purchase on the same day. Each (previous date, count) pair becomes counted rows in one pass.
+    def pair(prev: Column, n: Column) -> Column:
+        return F.struct(prev.alias("previous_date"), n.cast("long").alias("n"))
+
     same_day = F.col("transaction_date")
+    pairs = F.when(
+        F.col("transaction_id") == F.col("first_id"),
+        F.array(pair(F.col("day_before"), F.lit(1)), pair(same_day, F.col("k") - 1)),
+    ).otherwise(F.array(pair(same_day, F.col("k"))))
     cols = ["transaction_id", "user_id", "transaction_date"]
-    counted = (
-        joined.where(is_first).select(*cols, F.col("day_before").alias("previous_date"), F.lit(1).cast("long").alias("n"))
-        .unionByName(joined.where(is_first).select(*cols, same_day.alias("previous_date"), (F.col("k") - 1).alias("n")))
-        .unionByName(joined.where(~is_first).select(*cols, same_day.alias("previous_date"), F.col("k").alias("n")))
-    )
+    counted = joined.select(*cols, F.explode(pairs).alias("p")).select(*cols, "p.previous_date", "p.n")
     expanded = repeat_rows(counted, "n")
     return expanded.select(
         *cols, "previous_date", F.datediff("transaction_date", "previous_date").alias("days_since_previous")

@@ -85,7 +85,7 @@ def top_product_names_report(lines: DataFrame, k: int = 3) -> DataFrame:
 def delivery_method_share_table(lines: DataFrame) -> DataFrame:
     """Lines with a quantity per delivery method and their rounded percentage share."""
     per_method = lines.groupBy("delivery_method").agg(F.count("quantity").alias("order_count"))
-    total = lines.agg(F.count("quantity")).scalar()
+    total = per_method.agg(F.sum("order_count")).scalar()
     result = per_method.select(
         "delivery_method", "order_count", percent_half_up(F.col("order_count"), total).alias("percentage")
     )

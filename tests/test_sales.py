@@ -70,3 +70,13 @@ def test_share_rounds_half_up_exactly(spark):
     )
     got = {r.seller_id: r.share_pct for r in sales.seller_units_share_table(s).collect()}
     assert got == {1: 12.5, 2: 87.5}
+
+
+def test_odd_rows_match_reference_sql(spark):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for job, sql in UNORDERED:
+        assert_matches_sql(job(spark, odd), sql, odd)
+    for job, sql in ORDERED:
+        assert_matches_sql(job(spark, odd), sql, odd, ordered=True)
