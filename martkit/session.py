@@ -23,7 +23,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "martkit",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
@@ -31,9 +31,12 @@ def build_session(
 ) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs expect.
 
-    ``checkpoint_dir`` is applied only when the cluster does not already name one.
+    ``master=None`` keeps the master given by ``spark-submit``. ``checkpoint_dir`` is applied only
+    when the cluster does not already name one.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -45,6 +48,24 @@ def build_session(
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings that size scans and shuffles for a run over ``input_bytes`` of input.
+
+    File splits and shuffle partitions aim at ``target_partition_bytes`` each (so a task's data
+    fits comfortably in executor memory and spills rarely), with at least three waves of tasks
+    over the cluster's cores; adaptive execution then merges small shuffle partitions and splits
+    skewed ones at run time.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``, or None when the session has none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
