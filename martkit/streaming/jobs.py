@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.labels import normalise_word
 from martkit.functions.numeric import exact
+from martkit.operators.joins import join_dimension
 from martkit.plans.customers import COUNTED_CURRENCIES, COUNTED_METHODS, COMPLETED, session_metrics_of
 from martkit.sources.csv import READ_NULL_VALUE, TIMESTAMP_FORMAT
 from martkit.sources.tables import SCHEMAS, read_table
@@ -87,12 +88,14 @@ def stream_seller_daily_revenue(
     """Maintain revenue per seller and day from arriving sale files joined to the catalogues.
 
     ``dimensions`` is the data folder holding the ``products`` and ``sellers`` tables, which
-    are static and re-read for each micro-batch.
+    are static and re-read for each micro-batch. Each is broadcast only when its row count is
+    within bounds, and joined with salted keys otherwise (a busy product or seller would
+    otherwise land in one task, as adaptive skew handling does not apply to streams).
     """
     sales = _source(spark, source, "product_sales", files_per_batch)
     products = read_table(spark, dimensions, "products").select("product_id", "price")
     sellers = read_table(spark, dimensions, "sellers").select("seller_id")
-    counted = sales.join(products, "product_id").join(sellers, "seller_id")
+    counted = join_dimension(join_dimension(sales, products, ["product_id"]), sellers, ["seller_id"])
     totals = counted.groupBy("seller_id", "date").agg(
         F.sum(exact(F.col("price")) * F.col("num_pieces_sold")).alias("revenue"),
         F.sum("num_pieces_sold").alias("pieces"),

@@ -79,3 +79,16 @@ def test_watermark_drops_rows_after_their_hour_closed(spark, out_dir):
     # two batches after hour 0 closed, so hour 0 keeps one session.
     assert closed[(dt.datetime(2024, 1, 1, 0, 0), "mobile")] == 1
     assert (dt.datetime(2024, 1, 1, 9, 0), "tablet") not in closed
+
+
+def test_salted_dimension_join_matches_plain_join(spark):
+    from martkit.operators.joins import join_dimension
+
+    facts = spark.createDataFrame([(i % 3, i) for i in range(300)] + [(9, 1)], "k bigint, v bigint")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, None)], "k bigint, name string")
+    plain = sorted(tuple(r) for r in facts.join(dim, "k").collect())
+    salted = sorted(tuple(r) for r in join_dimension(facts, dim, ["k"], max_broadcast_rows=0, salts=4).collect())
+    broadcast = sorted(tuple(r) for r in join_dimension(facts, dim, ["k"]).collect())
+    assert plain == salted == broadcast and len(plain) == 300
+    left = join_dimension(facts, dim, ["k"], how="left", max_broadcast_rows=0, salts=4)
+    assert left.count() == 301
