@@ -25,7 +25,7 @@ from martkit.functions.contacts import (
     with_clean_phone,
 )
 from martkit.functions.labels import normalise_word
-from martkit.functions.numeric import exact, round_half_up_mean, round_half_up_ratio
+from martkit.functions.numeric import exact, percent_half_up, round_half_up_mean, round_half_up_ratio
 from martkit.operators.components import connected_components, group_edges
 from martkit.operators.dedup import Order, keep_first
 from martkit.operators.expand import repeat_rows
@@ -316,6 +316,41 @@ def customer_360_table(users: DataFrame, transactions: DataFrame, activity: Data
     return contacts.join(payments, "user_id").join(marts, "user_id")
 
 
+# --- Cohorts ---------------------------------------------------------------------------------------------
+
+
+def cohort_retention_table(users: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Share of each registration-month cohort with a completed payment in each later month.
+
+    Cohorts come from the kept user rows (users without a registration date have none); a
+    user counts once per month however many payments it made. Months before registration are
+    left out.
+    """
+    cohorts = latest_users(users).where(F.col("registration_date").isNotNull()).select(
+        "user_id", F.trunc("registration_date", "month").alias("cohort_month")
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    months = completed_payments(transactions).select(
+        "user_id", F.trunc("transaction_date", "month").alias("activity_month")
+    ).distinct()
+    active = months.join(cohorts, "user_id").select(
+        "cohort_month", F.months_between("activity_month", "cohort_month").cast("int").alias("months_since")
+    ).where(F.col("months_since") >= 0)
+    counts = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_users"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_users",
+        "active_users",
+        percent_half_up(F.col("active_users"), F.col("cohort_users")).alias("retention_pct"),
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of registration cohorts by completed payments."""
+    return cohort_retention_table(_read(spark, data_dir, "users"), _read(spark, data_dir, "transactions"))
+
+
 # --- Identity clusters ---------------------------------------------------------------------------------
 
 
@@ -575,3 +610,19 @@ FROM transactions t
 LEFT JOIN (VALUES ('card', 'card'), ('paypal', 'wallet'), ('bank_transfer', 'bank'), ('cash', 'cash')) AS g(method, method_group)
   ON g.method = lower(trim(t.payment_method, ' '))
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {_LATEST_CTE},
+cohorts AS (SELECT user_id, date_trunc('month', registration_date)::DATE AS cohort_month FROM latest
+            WHERE registration_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY 1),
+months AS (SELECT DISTINCT user_id, date_trunc('month', transaction_date)::DATE AS activity_month
+           FROM transactions WHERE status = 'completed'),
+active AS (
+  SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.activity_month) AS INTEGER) AS months_since
+  FROM months m JOIN cohorts c ON c.user_id = m.user_id),
+counts AS (SELECT cohort_month, months_since, count(*) AS active_users FROM active WHERE months_since >= 0 GROUP BY 1, 2)
+SELECT k.cohort_month, k.months_since, s.cohort_users::BIGINT AS cohort_users, k.active_users::BIGINT AS active_users,
+       (floor((k.active_users * 20000 + s.cohort_users) / (2 * s.cohort_users)) / 100.0)::DOUBLE AS retention_pct
+FROM counts k JOIN sizes s ON s.cohort_month = k.cohort_month
+"""

@@ -72,3 +72,35 @@ def daily_units_forecast(spark: SparkSession, data_dir: str, horizon: int = 28)
     """Pieces forecast per known seller for each of the next ``horizon`` days."""
     history = seller_daily_history(read_table(spark, data_dir, "product_sales"), read_table(spark, data_dir, "sellers"))
     return forecast_units(history, horizon)
+
+
+def backtest(history: DataFrame, horizon: int = 28, level_days: int = 28, season_weeks: int = 8) -> DataFrame:
+    """Held-out accuracy: forecast the last ``horizon`` days from the days before them.
+
+    Per seller with history before the cut-off: the days scored, the mean absolute error of the
+    forecast, that of a flat forecast at the recent level (the baseline to beat), and the pieces
+    actually sold in the held-out days.
+    """
+    end = history.agg(F.max("date")).scalar()
+    cutoff = F.date_sub(end, horizon)
+    train = history.where(F.col("date") <= cutoff)
+    held_out = history.where(F.col("date") > cutoff).select(
+        "seller_id", F.col("date").alias("forecast_date"), F.col("pieces").alias("actual")
+    )
+    predicted = forecast_units(train, horizon, level_days, season_weeks)
+    levels = train.groupBy("seller_id").agg(
+        F.avg(F.when(F.datediff(cutoff, F.col("date")) < level_days, F.col("pieces"))).alias("level")
+    )
+    scored = predicted.join(held_out, ["seller_id", "forecast_date"]).join(levels, "seller_id")
+    return scored.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("days_scored"),
+        F.avg(F.abs(F.col("forecast_units") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.coalesce(F.col("level"), F.lit(0.0)) - F.col("actual"))).alias("baseline_mae"),
+        F.sum("actual").alias("actual_units"),
+    )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Held-out accuracy of the seller forecast over the last ``horizon`` days on record."""
+    history = seller_daily_history(read_table(spark, data_dir, "product_sales"), read_table(spark, data_dir, "sellers"))
+    return backtest(history, horizon)

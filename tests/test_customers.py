@@ -186,3 +186,9 @@ def test_clusters_follow_chains(spark):
     ]
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in cu.contact_clusters_table(spark.createDataFrame(rows, USERS)).collect()}
     assert got == {1: (1, 5), 2: (1, 5), 3: (1, 5), 4: (1, 5), 5: (1, 5)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cohort_retention_matches_reference_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(cu.customer_cohort_retention(spark, path), cu.CUSTOMER_COHORT_RETENTION_SQL, path)

@@ -54,3 +54,20 @@ def test_forecast_on_table_is_complete(spark, sf001):
     sellers = {r.seller_id for r in rows}
     assert rows and all(r.forecast_units >= 0 for r in rows)
     assert len(rows) == 28 * len(sellers)
+
+
+def test_backtest_scores_the_held_out_days(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(i, 1, 1, start + dt.timedelta(days=i), 10 if (start + dt.timedelta(days=i)).weekday() < 5 else 2) for i in range(84)]
+    sales = spark.createDataFrame(rows, SALES)
+    sellers = spark.createDataFrame([(1, "a", 1.0)], "seller_id bigint, seller_name string, daily_target double")
+    history = forecast.seller_daily_history(sales, sellers)
+    row = forecast.backtest(history, horizon=14, level_days=28, season_weeks=4).first()
+    # A perfectly weekly pattern is forecast exactly, while the flat level misses every day.
+    assert row.days_scored == 14 and row.actual_units == 10 * 10 + 2 * 4
+    assert row.mae < 1e-9 < row.baseline_mae
+
+
+def test_backtest_on_table(spark, sf001):
+    rows = forecast.forecast_backtest(spark, sf001).collect()
+    assert rows and all(r.days_scored == 28 and r.mae >= 0 for r in rows)
