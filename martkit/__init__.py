@@ -6,7 +6,7 @@ Sub-packages:
   functions  - column expressions: contact cleaning, banding, exact half-up rounding
   operators  - reusable DataFrame operators: top-k, positions, deduplication, repeated rows,
                quality checks, schema conforming, connected components
-  plans      - the jobs themselves, one module per business area, each with its reference SQL
+  plans      - the jobs themselves, one module per business area, each with its expected-result SQL
   streaming  - incremental versions of the jobs over arriving files
 """
 

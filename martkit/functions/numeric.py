@@ -33,8 +33,12 @@ def round_half_up_ratio(num: Column, den: Column, places: int = 2, num_scale: in
 
 
 def exact(value: Column, scale: int = VALUE_SCALE) -> Column:
-    """A stored double as an exact decimal with ``scale`` places, for sums that must not drift."""
-    return value.cast(f"decimal(38,{scale})")
+    """A stored double as an exact decimal with ``scale`` places, for sums that must not drift.
+
+    A value with no decimal form (NaN or an infinity) becomes NULL, so it is skipped like a
+    missing value instead of failing the job.
+    """
+    return value.try_cast(f"decimal(38,{scale})")
 
 
 def round_half_up_mean(total: Column, count: Column, places: int = 2, scale: int = VALUE_SCALE) -> Column:

@@ -56,7 +56,7 @@ def quality_null_counts(spark: SparkSession, data_dir: str, tables: list[str] =
     return _union([null_counts(read_table(spark, data_dir, t), t) for t in tables])
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------------------------------
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in AUDITED_TABLES

@@ -476,7 +476,7 @@ def user_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_clusters_table(_read(spark, data_dir, "users"))
 
 
-# --- Reference SQL (DuckDB), row by row as the jobs are defined. --------------------------------
+# --- Expected results as DuckDB SQL, row by row as the jobs are defined. --------------------------------
 
 _USER_COLUMNS = "user_id, email, phone_number, registration_date, last_login_date"
 _EMAIL_SQL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"

@@ -229,7 +229,7 @@ def nested_orders_conform(spark: SparkSession, data_dir: str, out: str | None =
     return accepted
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------------------------------
 
 ORDERS_PER_CUSTOMER_SQL = """
 SELECT customer_name, sum(quantity)::BIGINT AS total_orders, count(DISTINCT order_id)::BIGINT AS order_count

@@ -107,7 +107,7 @@ def employee_profile(spark: SparkSession, data_dir: str, out: str | None = None)
     return save_report(spark, profile(_employees(spark, data_dir)), "employee_profile", out)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------------------------------
 
 _EMP = "id, full_name, cities, age, salary, position"
 _GREETING = "'Hello, ' || full_name || '! Your ID: ' || CAST(id AS VARCHAR)"

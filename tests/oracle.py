@@ -1,4 +1,4 @@
-"""Comparing a query's DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a query's DataFrame with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

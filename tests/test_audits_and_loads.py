@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(job(spark, path), sql, path)
 

@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(job(spark, path), sql, path)
 
@@ -57,6 +57,7 @@ def test_email_and_phone_cleaning_cases(spark):
 
 
 def test_latest_user_row_wins(spark):
+    # Made-up accounts for the test.
     rows = [
         (1, "b@x.io", "1", dt.date(2020, 1, 1), dt.date(2024, 1, 2)),
         (1, "a@x.io", "2", dt.date(2020, 1, 1), dt.date(2024, 1, 1)),
@@ -189,6 +190,6 @@ def test_clusters_follow_chains(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cohort_retention_matches_reference_sql(spark, folder):
+def test_cohort_retention_matches_expected_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(cu.customer_cohort_retention(spark, path), cu.CUSTOMER_COHORT_RETENTION_SQL, path)

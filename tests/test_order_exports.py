@@ -29,16 +29,16 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("job,sql", UNORDERED, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", ORDERED, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_ordered_results_match_reference_sql(spark, sf001, job, sql):
+def test_ordered_results_match_expected_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001, ordered=True)
 
 
-def test_odd_rows_match_reference_sql(spark):
+def test_odd_rows_match_expected_sql(spark):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for job, sql in UNORDERED:

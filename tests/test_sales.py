@@ -23,12 +23,12 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("job,sql", UNORDERED, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", ORDERED, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_reports_match_reference_sql_in_order(spark, sf001, job, sql):
+def test_reports_match_expected_sql_in_order(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001, ordered=True)
 
 
@@ -72,7 +72,7 @@ def test_share_rounds_half_up_exactly(spark):
     assert got == {1: 12.5, 2: 87.5}
 
 
-def test_odd_rows_match_reference_sql(spark):
+def test_odd_rows_match_expected_sql(spark):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -80,3 +80,12 @@ def test_odd_rows_match_reference_sql(spark):
         assert_matches_sql(job(spark, odd), sql, odd)
     for job, sql in ORDERED:
         assert_matches_sql(job(spark, odd), sql, odd, ordered=True)
+
+
+def test_non_finite_values_do_not_fail_exact_sums(spark):
+    from pyspark.sql import functions as F
+
+    from martkit.functions.numeric import exact
+
+    df = spark.createDataFrame([(1.25,), (float("nan"),), (float("inf"),), (None,)], "v double")
+    assert df.agg(F.sum(exact(F.col("v"))).cast("double")).first()[0] == 1.25
