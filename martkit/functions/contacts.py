@@ -58,6 +58,10 @@ def with_clean_email(df, col: str = "email"):
     return df.withColumns({"clean_email": cleaned, "is_valid_email": is_valid_email(cleaned)})
 
 
-def with_clean_phone(df, col: str = "phone_number"):
+def with_clean_phone(df, col: str = "phone_number", strict: bool = False):
+    """Add ``clean_phone`` and ``is_valid_phone``; ``strict`` also requires a national number."""
     cleaned = clean_phone(F.col(col))
-    return df.withColumns({"clean_phone": cleaned, "is_valid_phone": is_valid_phone(cleaned)})
+    valid = is_valid_phone(cleaned)
+    if strict:
+        valid = valid & is_strict_phone(F.col(col))
+    return df.withColumns({"clean_phone": cleaned, "is_valid_phone": valid})

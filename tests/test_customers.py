@@ -193,3 +193,34 @@ def test_clusters_follow_chains(spark):
 def test_cohort_retention_matches_expected_sql(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(cu.customer_cohort_retention(spark, path), cu.CUSTOMER_COHORT_RETENTION_SQL, path)
+
+
+def test_quality_rules_fire_on_corrupted_contacts(spark):
+    from martkit.operators.quality import QualityCheckError, enforce
+
+    # Deliberately corrupted contact rows, made up for the test: flags that contradict the values.
+    rows = [
+        (1, "A@B.COM", "+79000000001", True, "+79000000001", True, True),
+        (2, "a@b.com", "+7900", True, "+7900", True, True),
+        (3, "a@b.com", None, True, None, None, True),
+        (4, "a@b.com", "+79000000001", True, "+79000000001", True, True),
+    ]
+    df = spark.createDataFrame(
+        rows, "user_id bigint, clean_email string, phone_number string, is_valid_email boolean, "
+        "clean_phone string, is_valid_phone boolean, is_valid_contact boolean")
+    report = {r.rule: r.violations for r in cu.contact_rule_violations(df).collect()}
+    assert report == {"wrong_email_format": 1, "wrong_phone_format": 1, "invalid_contact_flag": 1}
+    with pytest.raises(QualityCheckError, match="wrong_email_format=1"):
+        enforce(cu.contact_rule_violations(df))
+
+
+def test_strict_phone_rule_rejects_foreign_numbers(spark):
+    from martkit.functions.contacts import with_clean_phone
+
+    # Made-up phone numbers for the test.
+    rows = [(1, "+1 555 000 0001"), (2, "8 900 000 00 01"), (3, "9000000001"), (4, "7900000000")]
+    df = spark.createDataFrame(rows, "user_id bigint, phone_number string")
+    loose = {r.user_id: r.is_valid_phone for r in with_clean_phone(df).collect()}
+    strict = {r.user_id: r.is_valid_phone for r in with_clean_phone(df, strict=True).collect()}
+    assert loose == {1: True, 2: True, 3: True, 4: True}
+    assert strict == {1: False, 2: True, 3: True, 4: False}
