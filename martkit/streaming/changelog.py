@@ -11,6 +11,10 @@ attempt becomes visible only once its ``_SUCCESS`` marker is written, so:
 ``read_upserted`` reduces the log to the current table: the row from the newest batch per key.
 Rows may be spread into hash buckets of the key (a partition column) so that readers of a few
 keys prune the rest of the log.
+
+``compact`` writes the current table as a base run (under ``_base``) that records the last batch
+it covers; readers start from the newest base and only scan batches after it, so the cost of
+reading no longer grows with the number of batches. Compaction, too, only adds files.
 """
 
 from __future__ import annotations
@@ -22,10 +26,13 @@ from pyspark.sql import functions as F
 
 from martkit.operators.dedup import Order, keep_first
 from martkit.session import new_run_id
+from martkit.sources.sinks import committed_runs, write_snapshot
 
 BATCH = "batch"
 ATTEMPT = "attempt"
 BUCKET = "bucket"
+BASE = "_base"
+UPTO = "upto_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,13 +83,23 @@ def append_changes(
     return True
 
 
-def read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    """Every committed change row with its ``batch`` id, or None when nothing is committed yet.
+def _latest_base(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    runs = committed_runs(spark, f"{target.rstrip('/')}/{BASE}")
+    if not runs:
+        return None, -1
+    base = spark.read.parquet(runs[-1])
+    upto = base.agg(F.max(UPTO)).first()[0]
+    return base, -1 if upto is None else int(upto)
+
+
+def read_log(spark: SparkSession, target: str, after: int = -1) -> DataFrame | None:
+    """Every committed change row with its ``batch`` id (only batches after ``after``).
 
     All committed attempts are read as one dataset; ``batch``, ``attempt`` and ``bucket`` come
-    from the folder names, so filters on them prune folders instead of reading them.
+    from the folder names, so filters on them prune folders instead of reading them. Returns
+    None when there is nothing to read.
     """
-    attempts = committed_attempts(spark, target)
+    attempts = {b: p for b, p in committed_attempts(spark, target).items() if b > after}
     if not attempts:
         return None
     paths = [path for _, path in sorted(attempts.items())]
@@ -91,9 +108,48 @@ def read_log(spark: SparkSession, target: str) -> DataFrame | None:
 
 def read_upserted(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table: for every key, the columns of its row from the newest batch."""
-    log = read_log(spark, target)
-    if log is None:
+    base, upto = _latest_base(spark, target)
+    log = read_log(spark, target, after=upto)
+    parts = []
+    if base is not None:
+        parts.append(base.select(*columns, F.col(UPTO).cast("long").alias(BATCH)))
+    if log is not None:
+        parts.append(log.select(*columns, F.col(BATCH).cast("long").alias(BATCH)))
+    if not parts:
         raise FileNotFoundError(f"no committed batch under {target}")
-    rows = log.select(*columns, BATCH)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = keep_first(rows, list(keys), [Order(BATCH, descending=True)])
     return latest.select(*columns)
+
+
+def compact(
+    spark: SparkSession,
+    target: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    bucket_keys: Sequence[str] | None = None,
+    buckets: int = 64,
+) -> str | None:
+    """Write the current table as a new base covering every committed batch so far.
+
+    With ``bucket_keys`` the base is split into the same hash buckets as the log.
+    """
+    attempts = committed_attempts(spark, target)
+    if not attempts:
+        return None
+    upto = max(attempts)
+    current = read_upserted(spark, target, keys, columns).withColumn(UPTO, F.lit(upto).cast("long"))
+    if bucket_keys:
+        current = current.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+        return write_snapshot(current, f"{target.rstrip('/')}/{BASE}", partition_by=[BUCKET])
+    return write_snapshot(current, f"{target.rstrip('/')}/{BASE}")
+
+
+def read_rows(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame | None:
+    """Base rows and later change rows together (``columns`` plus ``bucket`` when present)."""
+    base, upto = _latest_base(spark, target)
+    log = read_log(spark, target, after=upto)
+    parts = [df.select(*columns, *([BUCKET] if BUCKET in df.columns else [])) for df in (base, log) if df is not None]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)

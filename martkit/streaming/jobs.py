@@ -26,7 +26,10 @@ from martkit.operators.joins import join_dimension
 from martkit.plans.customers import COUNTED_CURRENCIES, COUNTED_METHODS, COMPLETED, session_metrics_of
 from martkit.sources.csv import READ_NULL_VALUE, TIMESTAMP_FORMAT
 from martkit.sources.tables import SCHEMAS, read_table
-from martkit.streaming.changelog import BUCKET, append_changes, bucket_of, read_log, read_upserted
+from martkit.streaming.changelog import BUCKET, append_changes, bucket_of, compact, read_rows, read_upserted
+
+# Every this many batches the change log is compacted into a new base.
+COMPACT_EVERY = 50
 
 
 def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -45,10 +48,18 @@ def _run(writer, trigger: str) -> StreamingQuery:
 
 
 def _upsert_stream(
-    totals: DataFrame, target: str, checkpoint: str, trigger: str, finish: Callable[[DataFrame], DataFrame] | None = None
+    totals: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: str,
+    keys: list[str],
+    columns: list[str],
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     def sink(changes: DataFrame, batch_id: int) -> None:
         append_changes(finish(changes) if finish else changes, batch_id, target)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact(changes.sparkSession, target, keys, columns)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, trigger)
@@ -67,7 +78,7 @@ def stream_daily_units(
     totals = sales.groupBy("date").agg(
         F.sum("num_pieces_sold").alias("total_units_sold"), F.count(F.lit(1)).alias("sale_rows")
     )
-    _upsert_stream(totals, target, checkpoint, trigger)
+    _upsert_stream(totals, target, checkpoint, trigger, ["date"], DAILY_UNITS_COLUMNS)
     return read_upserted(spark, target, ["date"], DAILY_UNITS_COLUMNS)
 
 
@@ -105,7 +116,7 @@ def stream_seller_daily_revenue(
     def finish(changes: DataFrame) -> DataFrame:
         return changes.select("seller_id", "date", F.col("revenue").cast("double").alias("daily_revenue"), "pieces", "sale_rows")
 
-    _upsert_stream(totals, target, checkpoint, trigger, finish)
+    _upsert_stream(totals, target, checkpoint, trigger, ["seller_id", "date"], SELLER_DAY_COLUMNS, finish)
     return read_upserted(spark, target, ["seller_id", "date"], SELLER_DAY_COLUMNS)
 
 
@@ -132,7 +143,7 @@ def stream_payment_totals(
     def finish(changes: DataFrame) -> DataFrame:
         return changes.withColumn("total_amount", F.col("total_amount").cast("double")).select(*PAYMENT_COLUMNS)
 
-    _upsert_stream(totals, target, checkpoint, trigger, finish)
+    _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], PAYMENT_COLUMNS, finish)
     return read_upserted(spark, target, ["user_id"], PAYMENT_COLUMNS)
 
 
@@ -173,10 +184,14 @@ def stream_session_metrics(
         touched = changes.select("user_id").distinct()
         # At most ``buckets`` values: the folders of the session log that can hold touched users.
         touched_buckets = [r[0] for r in touched.select(bucket_of(["user_id"], buckets)).distinct().collect()]
-        log = read_log(spark, sessions_log)
-        current = log.where(F.col(BUCKET).isin(touched_buckets)).join(touched, "user_id", "left_semi")
+        rows = read_rows(spark, sessions_log, [*SESSION_KEYS, "session_duration"])
+        current = rows.where(F.col(BUCKET).isin(touched_buckets)).join(touched, "user_id", "left_semi")
+        # Durations only grow, so the longest row seen for a session is its current value.
         latest = current.groupBy(*SESSION_KEYS).agg(F.max("session_duration").alias("session_duration"))
         append_changes(session_metrics_of(latest), batch_id, users_log)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact(spark, sessions_log, SESSION_KEYS, [*SESSION_KEYS, "session_duration"], ["user_id"], buckets)
+            compact(spark, users_log, ["user_id"], SESSION_COLUMNS)
         changes.unpersist()
 
     writer = longest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)

@@ -92,3 +92,27 @@ def test_salted_dimension_join_matches_plain_join(spark):
     assert plain == salted == broadcast and len(plain) == 300
     left = join_dimension(facts, dim, ["k"], how="left", max_broadcast_rows=0, salts=4)
     assert left.count() == 301
+
+
+def test_compacted_log_reads_the_same(spark, out_dir):
+    from martkit.streaming.changelog import compact
+
+    schema = "k bigint, v bigint"
+    append_changes(spark.createDataFrame([(1, 1), (2, 2)], schema), 0, out_dir)
+    append_changes(spark.createDataFrame([(1, 5)], schema), 1, out_dir)
+    before = sorted(tuple(r) for r in read_upserted(spark, out_dir, ["k"], ["k", "v"]).collect())
+    compact(spark, out_dir, ["k"], ["k", "v"])
+    append_changes(spark.createDataFrame([(2, 9), (3, 3)], schema), 2, out_dir)
+    after = sorted(tuple(r) for r in read_upserted(spark, out_dir, ["k"], ["k", "v"]).collect())
+    assert before == [(1, 5), (2, 2)] and after == [(1, 5), (2, 9), (3, 3)]
+
+
+def test_session_stream_survives_compaction(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    src, tgt, cp = (os.path.join(out_dir, p) for p in ("src", "tgt", "cp"))
+    t = dt.datetime(2024, 1, 1, 10)
+    for rows in ([(1, t, "mobile", 10.0)], [(1, t, "Mobile", 30.0), (2, t, "tablet", 1.0)], [(1, t, "MOBILE ", 20.0)]):
+        _drop(spark, rows, ACT, src)
+        time.sleep(0.2)
+    got = {r.user_id: (r.total_sessions, r.avg_session_duration) for r in jobs.stream_session_metrics(spark, src, tgt, cp).collect()}
+    assert got == {1: (1, 30.0), 2: (1, 1.0)}
