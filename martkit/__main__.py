@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master when not using spark-submit")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().splitlines()[0] if JOBS[name].__doc__ else ""
+            print(f"{name:34} {summary}")
         return
     if args.job not in JOBS or not args.data_dir:
         parser.error(f"unknown job or missing data folder; try: {', '.join(sorted(JOBS))}")
