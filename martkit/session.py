@@ -79,24 +79,25 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession, explicit: str | None = None) -> str:
-    """Where jobs write tables and reports: ``explicit`` if given, else under the shared folder."""
+    """Where jobs write tables and reports.
+
+    ``explicit`` if given; else under the shared folder named by ``spark.checkpoint.dir``; else
+    under the session's warehouse folder, where Spark itself keeps managed tables.
+    """
     if explicit:
         return explicit.rstrip("/")
-    root = shared_dir(spark)
-    if root is None:
-        raise ValueError(
-            "no output location: pass one explicitly or set spark.checkpoint.dir to a shared folder"
-        )
+    root = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/martkit"
 
 
 def require_checkpoint_dir(spark: SparkSession) -> None:
-    """Fail early when ``DataFrame.checkpoint`` would have nowhere reliable to write."""
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to.
+
+    A folder already named by the session is used as it is; only when none is named are
+    checkpoints placed under the job output folder.
+    """
     if spark.sparkContext.getCheckpointDir() is None:
-        root = shared_dir(spark)
-        if root is None:
-            raise ValueError("spark.checkpoint.dir must name a shared folder for this job")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) or f"{output_root(spark)}/_checkpoints")
 
 
 def new_run_id() -> str:
