@@ -31,6 +31,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .withColumn("_row", F.monotonically_increasing_id())
     )
     pinned = sorted_rows.checkpoint(eager=True)
+    # One row per partition of the sorted data: bounded by the partition count, so the running
+    # sum below may use a single-partition window and the offsets may be broadcast.
     per_part = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(

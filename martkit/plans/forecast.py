@@ -104,3 +104,34 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) ->
     """Held-out accuracy of the seller forecast over the last ``horizon`` days on record."""
     history = seller_daily_history(read_table(spark, data_dir, "product_sales"), read_table(spark, data_dir, "sellers"))
     return backtest(history, horizon)
+
+
+def weekday_profile(history: DataFrame) -> DataFrame:
+    """Per seller and weekday (1 = Sunday .. 7 = Saturday): days on record and mean pieces."""
+    return history.groupBy("seller_id", F.dayofweek("date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("pieces").alias("mean_pieces")
+    )
+
+
+def seller_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pieces per known seller and weekday over the gap-filled daily history."""
+    history = seller_daily_history(read_table(spark, data_dir, "product_sales"), read_table(spark, data_dir, "sellers"))
+    return weekday_profile(history)
+
+
+# --- Expected results as DuckDB SQL ----------------------------------------------------------
+
+SELLER_WEEKDAY_PROFILE_SQL = """
+WITH daily AS (
+  SELECT s.seller_id, s.date, coalesce(sum(s.num_pieces_sold), 0) AS pieces
+  FROM product_sales s JOIN sellers se ON se.seller_id = s.seller_id GROUP BY 1, 2),
+spans AS (SELECT seller_id, min(date) AS first FROM daily GROUP BY 1),
+calendar AS (
+  SELECT seller_id, CAST(unnest(generate_series(first, (SELECT max(date) FROM product_sales), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM spans),
+history AS (
+  SELECT c.seller_id, c.date, CAST(coalesce(d.pieces, 0) AS DOUBLE) AS pieces
+  FROM calendar c LEFT JOIN daily d ON d.seller_id = c.seller_id AND d.date = c.date)
+SELECT seller_id, (dayofweek(date) + 1)::INTEGER AS weekday, count(*)::BIGINT AS days, avg(pieces) AS mean_pieces
+FROM history GROUP BY 1, 2
+"""

@@ -71,3 +71,9 @@ def test_backtest_scores_the_held_out_days(spark):
 def test_backtest_on_table(spark, sf001):
     rows = forecast.forecast_backtest(spark, sf001).collect()
     assert rows and all(r.days_scored == 28 and r.mae >= 0 for r in rows)
+
+
+def test_weekday_profile_matches_expected_sql(spark, sf001):
+    from oracle import assert_matches_sql
+
+    assert_matches_sql(forecast.seller_weekday_profile(spark, sf001), forecast.SELLER_WEEKDAY_PROFILE_SQL, sf001)
