@@ -9,7 +9,9 @@ resumes exactly where the last committed batch ended), and writes to ``target``:
 * row-level ingestion uses the file sink, whose commit log makes each file land once.
 
 ``trigger="available"`` processes everything that has arrived and stops (a scheduled
-catch-up run); pass a processing-time interval such as ``"1 minute"`` to keep running.
+catch-up run). With a processing-time interval such as ``"1 minute"`` the query keeps running:
+the job waits until the files already present are processed and returns the table as committed
+so far; read it again later (``changelog.read_upserted`` or the Parquet target) for newer state.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ def _run(writer, trigger: str) -> StreamingQuery:
     query = writer.start()
     if trigger == "available":
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query
 
 

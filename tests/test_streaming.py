@@ -116,3 +116,12 @@ def test_session_stream_survives_compaction(spark, out_dir, monkeypatch):
         time.sleep(0.2)
     got = {r.user_id: (r.total_sessions, r.avg_session_duration) for r in jobs.stream_session_metrics(spark, src, tgt, cp).collect()}
     assert got == {1: (1, 30.0), 2: (1, 1.0)}
+
+
+def test_running_stream_returns_state_so_far(spark, out_dir):
+    src, tgt, cp = (os.path.join(out_dir, p) for p in ("src", "tgt", "cp"))
+    _drop(spark, [(1, 1, 1, dt.date(2024, 1, 1), 2, None)], SALES, src)
+    first = jobs.stream_daily_units(spark, src, tgt, cp, trigger="1 second")
+    assert [(r.total_units_sold, r.sale_rows) for r in first.collect()] == [(2, 1)]
+    for query in spark.streams.active:
+        query.stop()
