@@ -50,15 +50,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
             F.min("label").alias("nearest")
         )
         stepped = labels.join(reached.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nearest", "label")).alias("label")
+            "id", F.least("label", F.coalesce("nearest", "label")).alias("label"), F.col("label").alias("old")
         )
         jumped = (
             stepped.alias("a")
             .join(stepped.alias("b"), F.col("a.label") == F.col("b.id"))
-            .select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
+            .select(
+                F.col("a.id").alias("id"),
+                F.least(F.col("a.label"), F.col("b.label")).alias("label"),
+                F.col("a.old").alias("old"),
+            )
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).count()
+        labels = jumped.select("id", "label")
         log.info("connected_components round=%d changed=%d", rounds, changed)
         if changed == 0:
             break
