@@ -34,3 +34,22 @@ def join_dimension(
     salted_facts = facts.withColumn("_salt", (F.rand(seed=17) * salts).cast("int"))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_facts.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_inline_lookup(
+    df: DataFrame,
+    rows: Sequence[tuple],
+    schema: str,
+    left_on: str,
+    right_on: str,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``df`` to a small lookup table given inline as ``rows`` with DDL ``schema``.
+
+    The lookup's size is known from ``rows`` itself, so it is broadcast when within bounds.
+    """
+    lookup = df.sparkSession.createDataFrame(list(rows), schema)
+    if len(rows) <= max_broadcast_rows:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, df[left_on] == lookup[right_on], how)

@@ -29,6 +29,8 @@ from martkit.functions.numeric import exact, percent_half_up, round_half_up_mean
 from martkit.operators.components import connected_components, group_edges
 from martkit.operators.dedup import Order, keep_first
 from martkit.operators.expand import repeat_rows
+from martkit.operators.joins import join_inline_lookup
+from martkit.operators.metrics import attach_metrics, conditional_counts
 from martkit.operators.quality import enforce, rule_violations
 from martkit.session import require_checkpoint_dir
 from martkit.sources.sinks import save_report
@@ -108,8 +110,7 @@ def completed_payments(transactions: DataFrame) -> DataFrame:
 def payment_totals(transactions: DataFrame) -> DataFrame:
     """Per user id: completed-payment count, total (NULL as 0) and per-method/currency counts."""
     method, currency = F.lower(F.col("payment_method")), F.lower(F.col("currency"))
-    counts = [F.count_if(method == v).alias(k) for k, v in COUNTED_METHODS.items()]
-    counts += [F.count_if(currency == v).alias(k) for k, v in COUNTED_CURRENCIES.items()]
+    counts = conditional_counts(method, COUNTED_METHODS) + conditional_counts(currency, COUNTED_CURRENCIES)
     return completed_payments(transactions).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum(exact(F.coalesce(F.col("amount"), F.lit(0.0)))).alias("total_amount"),
@@ -145,12 +146,11 @@ def payment_mart_checks(mart: DataFrame) -> DataFrame:
 
 def method_groups_table(transactions: DataFrame, lookup: list[tuple[str, str]] = DEFAULT_METHOD_GROUPS) -> DataFrame:
     """Every payment with its normalised method and the method group from an inline lookup."""
-    spark = transactions.sparkSession
-    groups = spark.createDataFrame(lookup, "method string, method_group string")
-    if len(lookup) <= MAX_BROADCAST_LOOKUP_ROWS:
-        groups = F.broadcast(groups)
     keyed = transactions.withColumn("method_key", normalise_word(F.col("payment_method")))
-    joined = keyed.join(groups, keyed["method_key"] == groups["method"], "left")
+    joined = join_inline_lookup(
+        keyed, lookup, "method string, method_group string", "method_key", "method",
+        max_broadcast_rows=MAX_BROADCAST_LOOKUP_ROWS,
+    )
     return joined.select(*transactions.columns, "method_key", "method_group")
 
 
@@ -285,12 +285,15 @@ ACTIVITY_METRICS = {
 
 def activity_mart_of(latest: DataFrame, transactions: DataFrame, activity: DataFrame) -> DataFrame:
     users = latest.select("user_id", "registration_date", "last_login_date")
-    joined = users.join(session_metrics_table(activity), "user_id", "left").join(
-        purchase_cadence_table(transactions), "user_id", "left"
+    sessions = session_metrics_table(activity).withColumn("is_active", F.lit(1))
+    joined = attach_metrics(
+        users,
+        [sessions, purchase_cadence_table(transactions)],
+        "user_id",
+        fill={**{m: 0 for m in ACTIVITY_METRICS}, "is_active": 0},
     )
-    filled = [F.coalesce(F.col(m), F.lit(0)).cast(t).alias(m) for m, t in ACTIVITY_METRICS.items()]
-    active = F.when(F.col("total_sessions").isNotNull(), 1).otherwise(0).cast("int").alias("is_active")
-    return joined.select("user_id", "registration_date", "last_login_date", *filled, active)
+    typed = [F.col(m).cast(t).alias(m) for m, t in ACTIVITY_METRICS.items()]
+    return joined.select("user_id", "registration_date", "last_login_date", *typed, F.col("is_active").cast("int"))
 
 
 def user_activity_mart_table(users: DataFrame, transactions: DataFrame, activity: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from martkit.functions.numeric import exact, percent_half_up
+from martkit.functions.numeric import exact
 from martkit.operators.conform import conform
+from martkit.operators.metrics import with_share
 from martkit.operators.ranking import top_k, with_position
 from martkit.session import output_root
 from martkit.sources.sinks import write_snapshot
@@ -85,11 +86,7 @@ def top_product_names_report(lines: DataFrame, k: int = 3) -> DataFrame:
 def delivery_method_share_table(lines: DataFrame) -> DataFrame:
     """Lines with a quantity per delivery method and their rounded percentage share."""
     per_method = lines.groupBy("delivery_method").agg(F.count("quantity").alias("order_count"))
-    total = per_method.agg(F.sum("order_count")).scalar()
-    result = per_method.select(
-        "delivery_method", "order_count", percent_half_up(F.col("order_count"), total).alias("percentage")
-    )
-    return result.orderBy(F.col("delivery_method").asc_nulls_first())
+    return with_share(per_method, "order_count", "percentage").orderBy(F.col("delivery_method").asc_nulls_first())
 
 
 # --- Nested single-item orders ------------------------------------------------------------------

@@ -56,6 +56,22 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported table format: {fmt}")
 
 
+def read_dataset(
+    spark: SparkSession,
+    uri: str,
+    fmt: str = "parquet",
+    schema: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read any dataset by URI (local, shared file system or ``s3a://`` object store) and format."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(uri)
+
+
 def read_tables(spark: SparkSession, root: str, names: list[str], fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several tables from the same root."""
     return {name: read_table(spark, root, name, fmt) for name in names}

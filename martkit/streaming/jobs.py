@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions.labels import normalise_word
 from martkit.functions.numeric import exact
 from martkit.operators.joins import join_dimension
+from martkit.operators.metrics import conditional_counts
 from martkit.plans.customers import COUNTED_CURRENCIES, COUNTED_METHODS, COMPLETED, session_metrics_of
 from martkit.sources.csv import READ_NULL_VALUE, TIMESTAMP_FORMAT
 from martkit.sources.tables import SCHEMAS, read_table
@@ -136,8 +137,7 @@ def stream_payment_totals(
     payments = _source(spark, source, "transactions", files_per_batch)
     counted = payments.where((F.col("status") == COMPLETED) & F.col("user_id").isNotNull())
     method, currency = F.lower(F.col("payment_method")), F.lower(F.col("currency"))
-    counts = [F.count_if(method == v).alias(k) for k, v in COUNTED_METHODS.items()]
-    counts += [F.count_if(currency == v).alias(k) for k, v in COUNTED_CURRENCIES.items()]
+    counts = conditional_counts(method, COUNTED_METHODS) + conditional_counts(currency, COUNTED_CURRENCIES)
     totals = counted.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum(exact(F.coalesce(F.col("amount"), F.lit(0.0)))).alias("total_amount"),

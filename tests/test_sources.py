@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 from martkit.plans import sales
@@ -34,3 +33,27 @@ def test_job_catalogue_lists_every_job():
 
     assert {"seller_avg_daily_revenue", "user_activity_mart", "customer_360", "daily_units_forecast"} <= set(JOBS)
     assert all(fn.__doc__ for fn in JOBS.values())
+
+
+def test_read_dataset_by_uri_and_format(spark, sf001):
+    from martkit.sources.tables import read_dataset
+
+    df = read_dataset(spark, "file://" + os.path.abspath(sf001) + "/sellers.parquet", "parquet")
+    assert df.columns == ["seller_id", "seller_name", "daily_target"]
+
+
+def test_attach_metrics_fills_metrics_but_not_keys(spark):
+    import pytest
+
+    from martkit.operators.metrics import attach_metrics
+
+    people = spark.createDataFrame([(1,), (2,), (None,)], "k bigint")
+    m1 = spark.createDataFrame([(1, 5, None)], "k bigint, a bigint, b double")
+    m2 = spark.createDataFrame([(2, 7.5)], "k bigint, c double")
+    got = sorted(
+        (tuple(r) for r in attach_metrics(people, [m1, m2], "k", {"a": 0, "b": 0.0, "c": 0.0}).collect()),
+        key=lambda r: (r[0] is None, r[0] or 0),
+    )
+    assert got == [(1, 5, 0.0, 0.0), (2, 0, 0.0, 7.5), (None, 0, 0.0, 0.0)]
+    with pytest.raises(ValueError):
+        attach_metrics(people, [m1], "k", {"k": 0})
