@@ -25,8 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions.labels import normalise_word
 from martkit.functions.numeric import exact
 from martkit.operators.joins import join_dimension
-from martkit.operators.metrics import conditional_counts
-from martkit.plans.customers import COUNTED_CURRENCIES, COUNTED_METHODS, COMPLETED, session_metrics_of
+from martkit.plans.customers import (
+    COUNTED_CURRENCIES,
+    COUNTED_METHODS,
+    deduplicated_sessions,
+    payment_totals,
+    session_metrics_of,
+)
 from martkit.sources.csv import READ_NULL_VALUE, TIMESTAMP_FORMAT
 from martkit.sources.tables import SCHEMAS, read_table
 from martkit.streaming.changelog import BUCKET, append_changes, bucket_of, compact, read_rows, read_upserted
@@ -135,14 +140,8 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Upsert per-user completed payment counts and totals as payment files arrive."""
     payments = _source(spark, source, "transactions", files_per_batch)
-    counted = payments.where((F.col("status") == COMPLETED) & F.col("user_id").isNotNull())
-    method, currency = F.lower(F.col("payment_method")), F.lower(F.col("currency"))
-    counts = conditional_counts(method, COUNTED_METHODS) + conditional_counts(currency, COUNTED_CURRENCIES)
-    totals = counted.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(exact(F.coalesce(F.col("amount"), F.lit(0.0)))).alias("total_amount"),
-        *counts,
-    )
+    # The same completed-payment measures as the batch payment mart, kept in the state store.
+    totals = payment_totals(payments.where(F.col("user_id").isNotNull()))
 
     def finish(changes: DataFrame) -> DataFrame:
         return changes.withColumn("total_amount", F.col("total_amount").cast("double")).select(*PAYMENT_COLUMNS)
@@ -172,14 +171,8 @@ def stream_session_metrics(
     sessions it changed to ``<target>/sessions`` (bucketed by user), then recomputes the metrics
     of the users it touched from the buckets holding them and appends those to ``<target>/users``.
     """
-    activity = _source(spark, source, "user_activity", files_per_batch)
-    normalised = activity.select(
-        "user_id",
-        "timestamp",
-        normalise_word(F.col("device_type")).alias("device_type"),
-        F.coalesce(F.col("session_duration"), F.lit(0.0)).alias("session_duration"),
-    )
-    longest = normalised.groupBy(*SESSION_KEYS).agg(F.max("session_duration").alias("session_duration"))
+    # The same normalisation and longest-duration rule as the batch job, kept in the state store.
+    longest = deduplicated_sessions(_source(spark, source, "user_activity", files_per_batch))
     sessions_log, users_log = f"{target.rstrip('/')}/sessions", f"{target.rstrip('/')}/users"
 
     def sink(changes: DataFrame, batch_id: int) -> None:
