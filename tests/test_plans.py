@@ -63,3 +63,20 @@ def test_sales_are_aggregated_before_the_catalogue_join(spark, sf001):
 def test_previous_purchase_window_is_keyed_by_user(spark, sf001):
     plan = plan_of(_jobs(spark, sf001)["previous_purchase_gap"])
     assert "Window" in plan and "hashpartitioning(user_id" in plan
+
+
+# Jobs that number rows or order purchases; every other job runs without a window.
+WINDOWED = {
+    "orders_by_date_desc", "orders_by_date_then_product", "orders_by_item_price",
+    "orders_by_line_value", "orders_by_quantity_then_name", "previous_purchase_gap",
+}
+
+
+def test_no_job_plans_a_cartesian_product_or_python(spark, sf001):
+    from martkit.__main__ import JOBS
+
+    for name, job in sorted(JOBS.items()):
+        plan = plan_of(job(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        assert "EvalPython" not in plan, name
+        assert ("Window" in plan) <= (name in WINDOWED), name
