@@ -21,17 +21,17 @@ log = logging.getLogger(__name__)
 ORDER_HEADER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 
 
-def load_order_headers(spark: SparkSession, path: str, report: bool = True) -> DataFrame:
+def load_order_headers(spark: SparkSession, path: str, report: bool = True, multi_line: bool = True) -> DataFrame:
     """Order headers from headerless CSV files (a folder, file, glob or object-store URI)."""
-    orders = read_csv(spark, path, SCHEMAS["order_headers_csv"], header=False)
+    orders = read_csv(spark, path, SCHEMAS["order_headers_csv"], header=False, multi_line=multi_line)
     if report:
         log.info("orders_csv_load rows=%d path=%s", orders.agg(F.count(F.lit(1))).first()[0], path)
     return orders
 
 
-def load_users(spark: SparkSession, path: str, report: bool = True) -> DataFrame:
+def load_users(spark: SparkSession, path: str, report: bool = True, multi_line: bool = True) -> DataFrame:
     """The raw user export from CSV with a header line and declared types."""
-    users = read_csv(spark, path, SCHEMAS["users"], header=True)
+    users = read_csv(spark, path, SCHEMAS["users"], header=True, multi_line=multi_line)
     if report:
         log.info("users_csv_load rows=%d path=%s", users.agg(F.count(F.lit(1))).first()[0], path)
     return users

@@ -26,14 +26,20 @@ def read_csv(
     schema: str | StructType,
     header: bool = False,
     sep: str = ",",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files (a file, a folder or a glob; local, shared or object store) by position."""
+    """Read CSV files (a file, a folder or a glob; local, shared or object store) by position.
+
+    ``multi_line`` lets a quoted value contain line breaks, at the price of reading each file in
+    one task; exports written as many part files parallelise anyway. Pass ``False`` for large
+    single files known to hold no line breaks inside values, so Spark can split them.
+    """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", READ_NULL_VALUE)

@@ -55,3 +55,10 @@ def test_header_line_in_headerless_orders_becomes_null_row(spark, out_dir):
     rows = loads.load_order_headers(spark, out_dir + "/orders.csv").collect()
     assert len(rows) == 2
     assert any(r.order_id is None and r.order_status == "order_status" for r in rows)
+
+
+def test_single_line_mode_reads_the_same_plain_export(spark, sf001, out_dir):
+    users = read_table(spark, sf001, "users")
+    loads.write_users(users, out_dir + "/users")
+    one = sorted(spark_rows(loads.load_users(spark, out_dir + "/users", multi_line=False)), key=str)
+    assert one == sorted(spark_rows(users), key=str)
