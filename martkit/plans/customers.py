@@ -175,12 +175,24 @@ def purchase_cadence_table(transactions: DataFrame) -> DataFrame:
     The mean gap between consecutive purchases telescopes to (last - first) / (n - 1), so it
     needs only the first and last date and the count, not an ordered window over the user's rows.
     """
-    per_user = completed_payments(transactions).groupBy("user_id").agg(
+    return cadence_metrics(cadence_totals(transactions))
+
+
+def cadence_totals(transactions: DataFrame) -> DataFrame:
+    """Per user id: completed purchases ``n``, exact amount ``total``, ``first`` and ``last`` date.
+
+    Every column merges across partial results, so the same totals can be kept incrementally.
+    """
+    return completed_payments(transactions).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(exact(F.coalesce(F.col("amount"), F.lit(0.0)))).alias("total"),
         F.min("transaction_date").alias("first"),
         F.max("transaction_date").alias("last"),
     )
+
+
+def cadence_metrics(per_user: DataFrame) -> DataFrame:
+    """Purchase count, rounded mean amount and rounded mean gap from ``cadence_totals`` rows."""
     span = F.datediff(F.col("last"), F.col("first"))
     return per_user.select(
         "user_id",
@@ -284,11 +296,15 @@ ACTIVITY_METRICS = {
 
 
 def activity_mart_of(latest: DataFrame, transactions: DataFrame, activity: DataFrame) -> DataFrame:
+    return assemble_activity_mart(latest, session_metrics_table(activity), purchase_cadence_table(transactions))
+
+
+def assemble_activity_mart(latest: DataFrame, sessions: DataFrame, cadence: DataFrame) -> DataFrame:
+    """The activity mart from kept user rows, per-user session metrics and purchase cadence."""
     users = latest.select("user_id", "registration_date", "last_login_date")
-    sessions = session_metrics_table(activity).withColumn("is_active", F.lit(1))
     joined = attach_metrics(
         users,
-        [sessions, purchase_cadence_table(transactions)],
+        [sessions.withColumn("is_active", F.lit(1)), cadence],
         "user_id",
         fill={**{m: 0 for m in ACTIVITY_METRICS}, "is_active": 0},
     )

@@ -28,7 +28,11 @@ from martkit.operators.joins import join_dimension
 from martkit.plans.customers import (
     COUNTED_CURRENCIES,
     COUNTED_METHODS,
+    assemble_activity_mart,
+    cadence_metrics,
+    cadence_totals,
     deduplicated_sessions,
+    latest_users,
     payment_totals,
     session_metrics_of,
 )
@@ -257,3 +261,44 @@ def stream_hourly_activity_watermarked(
     writer = hourly.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     _run(writer.outputMode("append"), trigger)
     return spark.read.parquet(target)
+
+
+# --- Purchase cadence and the activity mart ----------------------------------------------------
+
+CADENCE_COLUMNS = ["user_id", "total_transactions", "avg_transaction_amount", "avg_days_between_purchases"]
+
+
+def stream_purchase_cadence(
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = 1
+) -> DataFrame:
+    """Maintain per-user completed purchase count, mean amount and mean gap from arriving payments.
+
+    The state store keeps count, exact amount total and first and last date per user; the mean
+    gap telescopes to (last - first) / (n - 1), so no per-purchase history is kept.
+    """
+    totals = cadence_totals(_source(spark, source, "transactions", files_per_batch))
+    _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], CADENCE_COLUMNS, cadence_metrics)
+    return read_upserted(spark, target, ["user_id"], CADENCE_COLUMNS)
+
+
+def stream_user_activity_mart(
+    spark: SparkSession,
+    activity_source: str,
+    payment_source: str,
+    users_dir: str,
+    target: str,
+    checkpoint: str,
+    trigger: str = "available",
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """The activity mart kept current from arriving activity and payment files.
+
+    Session metrics and purchase cadence are maintained by their own streaming jobs under
+    ``<target>/sessions`` and ``<target>/cadence``; the mart joins their current tables to the
+    kept rows of the user export in ``users_dir``, exactly as the batch mart does.
+    """
+    root, state = target.rstrip("/"), checkpoint.rstrip("/")
+    sessions = stream_session_metrics(spark, activity_source, f"{root}/sessions", f"{state}/sessions", trigger, files_per_batch)
+    cadence = stream_purchase_cadence(spark, payment_source, f"{root}/cadence", f"{state}/cadence", trigger, files_per_batch)
+    latest = latest_users(read_table(spark, users_dir, "users"))
+    return assemble_activity_mart(latest, sessions, cadence)

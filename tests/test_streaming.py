@@ -125,3 +125,26 @@ def test_running_stream_returns_state_so_far(spark, out_dir):
     assert [(r.total_units_sold, r.sale_rows) for r in first.collect()] == [(2, 1)]
     for query in spark.streams.active:
         query.stop()
+
+
+TX = "transaction_id bigint, user_id bigint, transaction_date date, amount double, status string, payment_method string, currency string"
+
+
+def test_purchase_cadence_stream_matches_batch(spark, out_dir):
+    from martkit.plans.customers import purchase_cadence_table
+
+    src, tgt, cp = (os.path.join(out_dir, p) for p in ("src", "tgt", "cp"))
+    d = dt.date
+    arrivals = [
+        [(1, 7, d(2024, 1, 11), 20.0, "completed", "card", "usd"), (2, 8, d(2024, 1, 1), None, "completed", None, None)],
+        [(3, 7, d(2024, 1, 1), 10.0, "completed", "card", "usd"), (4, 7, d(2024, 1, 1), None, "Completed", None, None)],
+        [(3, 7, d(2024, 1, 1), 10.0, "completed", "card", "usd"), (5, None, d(2024, 1, 1), 1.0, "completed", None, None)],
+    ]
+    everything = []
+    for rows in arrivals:
+        _drop(spark, rows, TX, src)
+        everything += rows
+        time.sleep(0.2)
+    got = sorted((tuple(r) for r in jobs.stream_purchase_cadence(spark, src, tgt, cp).collect()), key=str)
+    want = sorted((tuple(r) for r in purchase_cadence_table(spark.createDataFrame(everything, TX)).collect()), key=str)
+    assert got == want
