@@ -42,6 +42,13 @@ def write_order_headers(orders: DataFrame, path: str) -> None:
     csv_writer(orders.select(*ORDER_HEADER_COLUMNS), header=False).mode("errorifexists").save(path)
 
 
+def write_table_csv(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as ``<root>/<name>.csv`` (CSV with a header) in the layout ``read_table`` reads."""
+    path = f"{root.rstrip('/')}/{name}.csv"
+    csv_writer(df, header=True).mode("errorifexists").save(path)
+    return path
+
+
 def write_users(users: DataFrame, path: str) -> None:
     """Write a user export as CSV with a header that ``load_users`` reads back exactly."""
     csv_writer(users, header=True).mode("errorifexists").save(path)

@@ -224,3 +224,15 @@ def test_strict_phone_rule_rejects_foreign_numbers(spark):
     strict = {r.user_id: r.is_valid_phone for r in with_clean_phone(df, strict=True).collect()}
     assert loose == {1: True, 2: True, 3: True, 4: True}
     assert strict == {1: False, 2: True, 3: True, 4: False}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_exports_give_the_same_marts(spark, folder, out_dir):
+    from martkit.plans.loads import write_table_csv
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    for table in ("users", "transactions", "user_activity"):
+        write_table_csv(cu._read(spark, path, table), out_dir, table)
+    assert_matches_sql(cu.contact_validation(spark, out_dir, fmt="csv"), cu.CONTACT_VALIDATION_SQL, path)
+    assert_matches_sql(cu.user_payment_mart(spark, out_dir, fmt="csv"), cu.USER_PAYMENT_MART_SQL, path)
+    assert_matches_sql(cu.user_activity_mart(spark, out_dir, fmt="csv"), cu.USER_ACTIVITY_MART_SQL, path)
