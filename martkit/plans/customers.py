@@ -191,11 +191,15 @@ def cadence_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def cadence_metrics(per_user: DataFrame) -> DataFrame:
-    """Purchase count, rounded mean amount and rounded mean gap from ``cadence_totals`` rows."""
+def cadence_metrics(per_user: DataFrame, *keep: str) -> DataFrame:
+    """Purchase count, rounded mean amount and rounded mean gap from ``cadence_totals`` rows.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     span = F.datediff(F.col("last"), F.col("first"))
     return per_user.select(
         "user_id",
+        *keep,
         F.col("n").alias("total_transactions"),
         round_half_up_mean(F.col("total"), F.col("n")).alias("avg_transaction_amount"),
         F.when(F.col("n") > 1, round_half_up_ratio(span, F.col("n") - 1)).alias("avg_days_between_purchases"),
@@ -326,13 +330,35 @@ def activity_mart_checks(mart: DataFrame) -> DataFrame:
 
 
 def customer_360_table(users: DataFrame, transactions: DataFrame, activity: DataFrame) -> DataFrame:
-    """One wide row per user: validated contacts, payment mart and activity mart columns."""
-    latest = latest_users(users)
-    contacts = contacts_of(latest).select("user_id", "clean_email", "clean_phone", "is_valid_contact")
-    payments = payment_mart_of(latest, transactions).select("user_id", "transaction_count", "total_amount")
-    activity_cols = ["total_sessions", "avg_session_duration", "total_transactions", "avg_days_between_purchases", "is_active"]
-    marts = activity_mart_of(latest, transactions, activity).select("user_id", *activity_cols)
-    return contacts.join(payments, "user_id").join(marts, "user_id")
+    """One wide row per user: validated contacts, payment mart and activity mart columns.
+
+    Each input is aggregated once: the user export is deduplicated once (contacts are a
+    projection of the kept rows), completed payments are grouped once per user for both the
+    payment and the cadence measures, and sessions once; the three per-user tables are joined.
+    """
+    contacts = contacts_of(latest_users(users)).select("user_id", "clean_email", "clean_phone", "is_valid_contact")
+    cadence = cadence_metrics(cadence_totals(transactions), "total")
+    sessions = session_metrics_table(activity).withColumn("is_active", F.lit(1))
+    joined = attach_metrics(
+        contacts,
+        [cadence, sessions],
+        "user_id",
+        fill={"total_transactions": 0, "total": 0, "total_sessions": 0, "avg_session_duration": 0.0,
+              "avg_days_between_purchases": 0.0, "is_active": 0},
+    )
+    return joined.select(
+        "user_id",
+        "clean_email",
+        "clean_phone",
+        "is_valid_contact",
+        F.col("total_transactions").cast("bigint").alias("transaction_count"),
+        F.col("total").cast("double").alias("total_amount"),
+        F.col("total_sessions").cast("bigint"),
+        F.col("avg_session_duration").cast("double"),
+        F.col("total_transactions").cast("bigint"),
+        F.col("avg_days_between_purchases").cast("double"),
+        F.col("is_active").cast("int"),
+    )
 
 
 # --- Cohorts ---------------------------------------------------------------------------------------------
