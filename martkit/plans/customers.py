@@ -402,9 +402,16 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_clusters_table(users: DataFrame) -> DataFrame:
     """Clusters of user ids that share a valid cleaned e-mail or phone (transitively)."""
     cleaned = with_clean_phone(with_clean_email(users))
-    emails = cleaned.where(F.col("is_valid_email")).select("user_id", F.concat(F.lit("e:"), "clean_email").alias("contact"))
-    phones = cleaned.where(F.col("is_valid_phone")).select("user_id", F.concat(F.lit("p:"), "clean_phone").alias("contact"))
-    members = emails.unionByName(phones).distinct()
+    # Both kinds of contact in one pass: an e-mail and a phone never share a key.
+    contacts = F.array(
+        F.when(F.col("is_valid_email"), F.concat(F.lit("e:"), F.col("clean_email"))),
+        F.when(F.col("is_valid_phone"), F.concat(F.lit("p:"), F.col("clean_phone"))),
+    )
+    members = (
+        cleaned.select("user_id", F.explode(contacts).alias("contact"))
+        .where(F.col("contact").isNotNull())
+        .distinct()
+    )
     edges = group_edges(members, "user_id", "contact")
     nodes = users.select("user_id").distinct()
     labels = connected_components(nodes, edges, node="user_id")
