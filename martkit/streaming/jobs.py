@@ -167,14 +167,18 @@ def stream_session_metrics(
     checkpoint: str,
     trigger: str = "available",
     files_per_batch: int | None = 1,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Maintain per-user session metrics from arriving activity files, deduplicating across files.
 
+    ``buckets`` (default: the session's shuffle partitions, at least 64) sets how finely the
+    session log is split by user, and so how little of it each batch re-reads.
+
     The state store keeps the longest duration per (user, time, device). Each batch appends the
     sessions it changed to ``<target>/sessions`` (bucketed by user), then recomputes the metrics
     of the users it touched from the buckets holding them and appends those to ``<target>/users``.
     """
+    buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The same normalisation and longest-duration rule as the batch job, kept in the state store.
     longest = deduplicated_sessions(_source(spark, source, "user_activity", files_per_batch))
     sessions_log, users_log = f"{target.rstrip('/')}/sessions", f"{target.rstrip('/')}/users"
