@@ -65,3 +65,28 @@ def write_jdbc(
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def read_jdbc_split(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+    fetchsize: int = 10_000,
+) -> DataFrame:
+    """Read a whole table in ``num_partitions`` parallel range scans on numeric ``column``.
+
+    The bounds come from one ``min``/``max`` query run in the database (a single row), so the
+    split follows the data instead of guessed constants. Rows outside the bounds or with a NULL
+    ``column`` still land in the first or last range, as Spark's JDBC source guarantees.
+    """
+    bounds = read_jdbc(
+        spark, url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) bounds", properties
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return read_jdbc(spark, url, table, properties, fetchsize=fetchsize)
+    return read_jdbc(
+        spark, url, table, properties, column, int(bounds["lo"]), int(bounds["hi"]) + 1, num_partitions, fetchsize
+    )
