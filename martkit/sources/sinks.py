@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.session import new_run_id, output_root
-from martkit.sources.jdbc import read_jdbc, write_jdbc
+from martkit.sources.jdbc import read_jdbc, read_jdbc_split, write_jdbc
 
 RUN_PREFIX = "run="
 
@@ -90,11 +90,17 @@ class FolderStore:
 
 @dataclass
 class JdbcStore:
-    """Publishes tables to a database over JDBC (truncate and refill)."""
+    """Publishes tables to a database over JDBC (truncate and refill).
+
+    ``read_partitions`` gives fixed (column, lower, upper, partitions) range reads per table;
+    ``split_reads`` gives (column, partitions) for range reads whose bounds are fetched first.
+    Tables in neither are read by a single task.
+    """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     read_partitions: dict[str, tuple[str, int, int, int]] = field(default_factory=dict)
+    split_reads: dict[str, tuple[str, int]] = field(default_factory=dict)
 
     def replace(self, spark: SparkSession, df: DataFrame, name: str) -> None:
         write_jdbc(df, self.url, name, mode="overwrite", properties=self.properties)
@@ -103,6 +109,9 @@ class JdbcStore:
         if name in self.read_partitions:
             column, lower, upper, parts = self.read_partitions[name]
             return read_jdbc(spark, self.url, name, self.properties, column, lower, upper, parts)
+        if name in self.split_reads:
+            column, parts = self.split_reads[name]
+            return read_jdbc_split(spark, self.url, name, column, parts, self.properties)
         return read_jdbc(spark, self.url, name, self.properties)
 
     def exists(self, spark: SparkSession, name: str) -> bool:
