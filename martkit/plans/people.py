@@ -21,8 +21,9 @@ DEFAULT_POSITION = "Employee"
 AGE_BANDS = [(18, 30, "18-30"), (31, 50, "31-50"), (51, None, "51+")]
 
 
-def greeting(full_name: Column, emp_id: Column) -> Column:
-    return F.concat(F.lit(GREETING_PREFIX), full_name, F.lit(GREETING_MIDDLE), emp_id.cast("string"))
+def greeting(full_name: Column, emp_id: Column, prefix: str = GREETING_PREFIX, middle: str = GREETING_MIDDLE) -> Column:
+    """``prefix`` + name + ``middle`` + id; NULL when the name or id is NULL."""
+    return F.concat(F.lit(prefix), full_name, F.lit(middle), emp_id.cast("string"))
 
 
 def salary_band(salary: Column, low: int = 50_000, high: int = 60_000) -> Column:
@@ -38,8 +39,8 @@ def city_list(cities: Column, sep: str = ",") -> Column:
     return F.split(cities, sep, -1)
 
 
-def with_greeting(df: DataFrame) -> DataFrame:
-    return df.withColumn("greeting", greeting(F.col("full_name"), F.col("id")))
+def with_greeting(df: DataFrame, prefix: str = GREETING_PREFIX, middle: str = GREETING_MIDDLE) -> DataFrame:
+    return df.withColumn("greeting", greeting(F.col("full_name"), F.col("id"), prefix, middle))
 
 
 def with_salary_grade(df: DataFrame, low: int = 50_000, high: int = 60_000) -> DataFrame:
@@ -50,8 +51,9 @@ def with_position_label(df: DataFrame, default: str = DEFAULT_POSITION) -> DataF
     return df.withColumn("employee_info", position_label(F.col("position"), default))
 
 
-def with_age_group(df: DataFrame, bands=AGE_BANDS) -> DataFrame:
-    return df.withColumn("age_group", band(F.col("age"), bands))
+def with_age_group(df: DataFrame, bands=AGE_BANDS, default: str | None = None) -> DataFrame:
+    """Add ``age_group``; ages in no band (and NULL ages) get ``default``, NULL unless given."""
+    return df.withColumn("age_group", band(F.col("age"), bands, default))
 
 
 def explode_cities(df: DataFrame, keep_missing: bool = False) -> DataFrame:

@@ -40,3 +40,11 @@ def test_city_pieces_are_not_trimmed(spark):
     assert got == [(1, "Osk"), (1, " Tesh"), (1, ""), (2, "")]
     greet = people.with_greeting(df).orderBy("id").first().greeting
     assert greet == "Hello, a! Your ID: 1"
+
+
+def test_default_age_label_and_custom_greeting(spark):
+    df = spark.createDataFrame([(1, "Ann", None, 17, 1, None), (2, "Bo", None, None, 1, None), (3, "Cy", None, 40, 1, None)], SCHEMA)
+    got = {r.id: r.age_group for r in people.with_age_group(df, default="unknown").collect()}
+    assert got == {1: "unknown", 2: "unknown", 3: "31-50"}
+    texts = {r.id: r.greeting for r in people.with_greeting(df, "Hi ", " #").collect()}
+    assert texts[1] == "Hi Ann #1"
