@@ -71,3 +71,19 @@ def test_mean_gap_telescopes(spark, rows):
         gaps = [b - a for a, b in zip(days, days[1:])]
         want = None if not gaps else float((Decimal(sum(gaps)) / len(gaps)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert got[user] == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from martkit.plans import sales
+    from martkit.sources.tables import read_table
+
+    def run(parts):
+        t = {n: read_table(spark, sf001, n).repartition(parts) for n in ("product_sales", "products", "sellers", "users", "transactions", "user_activity")}
+        return [
+            sorted(tuple(r) for r in sales.seller_daily_revenue_table(t["product_sales"], t["products"], t["sellers"]).collect()),
+            sorted(tuple(r) for r in customers.session_metrics_table(t["user_activity"]).collect()),
+            sorted((tuple(r) for r in customers.user_payment_mart_table(t["users"], t["transactions"]).collect()), key=str),
+        ]
+
+    # Exact decimal sums make even the floating-point outputs identical, not just close.
+    assert run(1) == run(13)
