@@ -87,3 +87,33 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
     # Exact decimal sums make even the floating-point outputs identical, not just close.
     assert run(1) == run(13)
+
+
+def test_shares_add_up_to_one_hundred(spark, sf001):
+    from martkit.plans import order_exports, sales
+
+    for df, col in ((order_exports.delivery_method_share(spark, sf001), "percentage"), (sales.seller_units_share(spark, sf001), "share_pct")):
+        values = [r[col] for r in df.collect() if r[col] is not None]
+        assert abs(sum(values) - 100) <= 0.01 * len(values)
+
+
+USERS = "user_id bigint, email string, phone_number string, registration_date date, last_login_date date"
+maybe_text = st.one_of(st.none(), st.sampled_from(["a", "b", "B", " a", "ä"]))
+maybe_day = st.one_of(st.none(), st.integers(0, 5).map(lambda d: dt.date(2024, 1, 1) + dt.timedelta(days=d)))
+
+
+@FEW
+@given(st.lists(st.tuples(st.integers(1, 4), maybe_text, maybe_text, maybe_day, maybe_day), min_size=1, max_size=30))
+def test_latest_user_rows_match_a_brute_force_sort(spark, rows):
+    got = {r.user_id: tuple(r) for r in customers.latest_users(spark.createDataFrame(rows, USERS)).collect()}
+
+    def rank(row):
+        _, email, phone, reg, login = row
+        # Latest login first (NULL oldest), then smallest email, phone, registration, NULL first.
+        return (
+            login is None, -(login.toordinal() if login else 0),
+            email is not None, email or "", phone is not None, phone or "", reg is not None, reg or dt.date.min,
+        )
+
+    for user in {r[0] for r in rows}:
+        assert got[user] == min((r for r in rows if r[0] == user), key=rank)
