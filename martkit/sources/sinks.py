@@ -24,10 +24,17 @@ def write_snapshot(
     target: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    max_records_per_file: int | None = None,
 ) -> str:
-    """Write ``df`` as a new run of the table at ``target`` and return that run's path."""
+    """Write ``df`` as a new run of the table at ``target`` and return that run's path.
+
+    ``max_records_per_file`` caps rows per output file, so large partitions become several
+    files of bounded size instead of one huge file per task.
+    """
     path = f"{target.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
     writer = df.write.mode("errorifexists").format(fmt)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -64,9 +71,10 @@ def save_report(
     name: str,
     out: str | None = None,
     partition_by: list[str] | None = None,
+    max_records_per_file: int | None = None,
 ) -> DataFrame:
     """Write ``df`` as the new current run of report ``name`` and return it as read back."""
-    path = write_snapshot(df, f"{output_root(spark, out)}/{name}", partition_by)
+    path = write_snapshot(df, f"{output_root(spark, out)}/{name}", partition_by, max_records_per_file=max_records_per_file)
     written = spark.read.parquet(path)
     # Keep the producer's column order (partition columns come back last otherwise).
     return written.select(*df.columns)

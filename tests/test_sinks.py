@@ -31,3 +31,9 @@ def test_folder_store_replaces(spark, out_dir):
     store.replace(spark, spark.createDataFrame([(1,)], "x int"), "p")
     store.replace(spark, spark.createDataFrame([(3,)], "x int"), "p")
     assert [r.x for r in store.read(spark, "p").collect()] == [3]
+
+
+def test_rows_per_file_are_capped(spark, out_dir):
+    path = write_snapshot(spark.range(100).coalesce(1), out_dir + "/c", max_records_per_file=30)
+    files = [f for f in os.listdir(path.replace("file:", "")) if f.endswith(".parquet")]
+    assert len(files) == 4 and spark.read.parquet(path).count() == 100
