@@ -62,3 +62,11 @@ def test_single_line_mode_reads_the_same_plain_export(spark, sf001, out_dir):
     loads.write_users(users, out_dir + "/users")
     one = sorted(spark_rows(loads.load_users(spark, out_dir + "/users", multi_line=False)), key=str)
     assert one == sorted(spark_rows(users), key=str)
+
+
+def test_null_counts_do_not_count_empty_blank_or_nan(spark):
+    from martkit.operators.quality import null_counts
+
+    df = spark.createDataFrame([("", float("nan")), (" ", None), (None, 1.0)], "s string, d double")
+    got = {r.column_name: (r.null_count, r.row_count) for r in null_counts(df, "t").collect()}
+    assert got == {"s": (1, 3), "d": (1, 3)}
