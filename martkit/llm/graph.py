@@ -1,8 +1,8 @@
 """Connected components of very large link tables by repeated contraction.
 
-In each round every node joins the neighbour that a fresh random order puts first, and the links
-are redrawn between the nodes that are left. Long chains and huge stars shrink alike, by a
-constant factor a round. Each round's tables are checkpointed, so a lost executor costs one round.
+In each round every node joins the neighbour that comes first in that round's order, and the links
+are redrawn between the nodes that are left. Stars collapse in one round; random orders shorten
+chains by a constant factor. Each round's tables are checkpointed, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -19,6 +19,18 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Most ids that are sent to every task instead of shuffling the texts they select (about 16 bytes each).
+BROADCAST_IDS = 2_000_000
+
+
+def selected(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose ``key`` is among ``ids``, or is not (``how="left_anti"``).
+
+    ``ids`` must be pinned. A list of bounded size goes to the documents; otherwise both are shuffled.
+    """
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns ``a`` and ``b``).
 
@@ -26,24 +38,22 @@ def components(links: DataFrame) -> DataFrame:
     links to NULL or to itself count for nothing.
     """
     live = pinned(links.select("a", "b").where("a <> b").distinct())
-    nodes = live.select(F.col("a").alias("node")).union(live.select("b")).distinct()
-    joined = pinned(nodes.withColumn("root", F.col("node")))
-    round_ = 0
+    joined, round_ = live.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0), 0
     while not live.isEmpty():
-        round_ += 1
 
         def place(node: str, salt: int = round_) -> Column:
-            return F.struct(F.xxhash64(F.lit(salt), F.col(node)), F.col(node).alias("node"))
-
-        both = live.union(live.select("b", "a"))
-        first = both.groupBy("a").agg(F.min(place("b")).alias("best"))
-        parents = pinned(first.select(F.col("a").alias("node"), F.least("best", place("a"))["node"].alias("parent")))
-        joined = pinned(
-            joined.join(parents.withColumnRenamed("node", "root"), "root", "left").select(
-                "node", F.coalesce("parent", "root").alias("root")
-            )
-        )
+            """Stars mostly point to their smallest node, which even rounds put first; odd rounds break up chains."""
+            return F.struct(F.xxhash64(F.lit(salt), F.col(node)) if salt % 2 else F.lit(0), F.col(node).alias("node"))
+
+        first = live.union(live.select("b", "a")).groupBy("a").agg(F.min(place("b")).alias("best"))
+        parents = pinned(first.select(F.col("a").alias("node"), F.least("best", place("a"))["node"].alias("root")))
         moved = live.join(parents.toDF("a", "to_a"), "a").join(parents.toDF("b", "to_b"), "b")
         live = pinned(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct())
+        if round_ == 0:
+            joined = parents
+        else:
+            next_ = parents.toDF("root", "above")
+            joined = joined.join(next_, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        round_ += 1
     smallest = joined.groupBy("root").agg(F.min("node").alias("component"))
-    return joined.join(smallest, "root").select("node", "component")
+    return pinned(joined.join(smallest, "root").select("node", "component"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.graph import components, pinned
+from martkit.llm.graph import components, pinned, selected
 from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks, mixed
 from martkit.sources.tables import read_table
 
@@ -134,29 +134,28 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = pinned(docs.join(named, "id").select("id", shingle_set("text").alias("shingles")))
+    named = pinned(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = pinned(selected(docs, named, "id").select("id", shingle_set("text").alias("shingles")))
     both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
     return both.where(jaccard("left", "right") >= SIMILARITY).select("a", "b")
 
 
-def _rest(members: DataFrame, classes: DataFrame) -> DataFrame | None:
+def _rest(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of unconnected texts in the buckets of ``members`` (``key``, ``id``, ``bands``, ``band``)."""
     known = members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
-    pairs = None
+    pairs = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     for depth in range(1, BANDS + 1):
         sizes = known.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"), F.min("id").alias("first"))
         known = pinned(known.join(sizes.where("low <> high").drop("low", "high"), "key"))
-        if known.isEmpty():
-            break
         few = known.where(F.col("size") <= PAIRWISE).select("key", "id", "class")
         found = few.toDF("key", "a", "ca").join(few.toDF("key", "b", "cb"), "key").where("a < b AND ca <> cb").select("a", "b")
         many = known.where(F.col("size") > PAIRWISE)
-        found = found.union(many.where("id <> first").select("first", "id")).distinct()
-        pairs = found if pairs is None else pairs.union(found)
+        pairs = pairs.union(pinned(found.union(many.where("id <> first").select("first", "id")).distinct()))
+        if many.isEmpty():
+            break
         further = F.get("bands", (F.col("band") + depth) % BANDS)
         known = many.select(F.xxhash64("key", further).alias("key"), "id", "class", "bands", "band")
-    return None if pairs is None else pairs.distinct()
+    return pairs.distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,8 +178,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = pinned(_confirmed(texts, stars))
     classes = components(links)
     rest = _rest(members.select("key", "id", "band").join(originals.select("id", "bands"), "id"), classes)
-    if rest is not None:
-        rest = pinned(rest.join(stars, ["a", "b"], "left_anti"))
+    rest = pinned(rest.join(stars, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
         classes = components(links.union(_confirmed(texts, rest)))
 
     named = originals.join(classes.toDF("id", "class_id"), "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
@@ -191,8 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the first row (by ``key``) of each class of near copies; columns stay as they are."""
-    firsts = near_duplicates(docs, key, text).where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(firsts, key, "left_semi")
+    copies = pinned(near_duplicates(docs, key, text).where(F.col(key) != F.col("class_id")).select(key))
+    return selected(docs, copies, key, "left_anti")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

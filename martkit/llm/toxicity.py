@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.graph import pinned
 from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks
 from martkit.sources.tables import read_table
 
@@ -32,10 +33,7 @@ DISCOUNT = 4.0
 PASSAGES = (1, 4)
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sorted keys with the sums of their values (columns)."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.stack([np.bincount(place, v, len(distinct)) for v in values.T], axis=1)
+_LARGEST = np.iinfo(np.uint64).max
 
 
 def _looked_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -48,7 +46,10 @@ def _looked_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class KneserNeyPair:
-    """Two bigram models over one vocabulary; column 0 of each table is ordinary, column 1 toxic."""
+    """Two bigram models over one vocabulary; column 0 of each table is ordinary, column 1 toxic.
+
+    ``context`` has how often each word is followed in either class, and the backoff weight after it.
+    """
 
     words: np.ndarray
     unigram: np.ndarray
@@ -56,51 +57,6 @@ class KneserNeyPair:
     pairs: np.ndarray
     pair_counts: np.ndarray
 
-    @classmethod
-    def fit(cls, texts: list[Words], toxic: np.ndarray) -> "KneserNeyPair":
-        """Counts are numbers of texts that hold an expression, so repeated lines weigh once."""
-        seen, followed = [], []
-        for words, label in zip(texts, toxic):
-            pairs, full = words.ngrams(2)
-            _, first = np.unique(pairs[full], return_index=True)
-            at = np.flatnonzero(full)[first]
-            followed.append((pairs[at], words.code[at], words.code[at + 1], np.full(len(at), label)))
-            code = np.unique(words.code)
-            seen.append((code, np.full(len(code), label)))
-
-        def stacked(parts: list, k: int) -> np.ndarray:
-            return np.concatenate([p[k] for p in parts]) if parts else np.empty(0, np.uint64)
-
-        def one_hot(labels: np.ndarray) -> np.ndarray:
-            return np.stack([labels == 0, labels == 1], axis=1).astype(float)
-
-        vocabulary, count = _grouped(stacked(seen, 0), one_hot(stacked(seen, 1)))
-        pairs, pair_counts = _grouped(stacked(followed, 0), one_hot(stacked(followed, 3)))
-        _, first = np.unique(stacked(followed, 0), return_index=True)
-        before, after = stacked(followed, 1)[first], stacked(followed, 2)[first]
-        # Shared backoff: in how many different contexts a word follows, in either class.
-        contexts = np.bincount(_looked_up(vocabulary, after), minlength=len(vocabulary) + 1)[:-1] + 1.0
-        shared = np.append(contexts, 1.0) / (contexts.sum() + 1.0)
-        total = np.maximum(count.sum(axis=0), 1.0)
-        freed = np.minimum(count, DISCOUNT).sum() / total.sum()
-        unigram = np.vstack([np.maximum(count - DISCOUNT, 0.0), np.zeros((1, 2))]) / total + freed * shared[:, None]
-        place, size = _looked_up(vocabulary, before), len(vocabulary) + 1
-        context = np.stack(
-            [
-                np.bincount(place, pair_counts[:, 0], size),
-                np.bincount(place, pair_counts[:, 1], size),
-                np.bincount(place, np.minimum(pair_counts, DISCOUNT).sum(axis=1), size),
-            ],
-            axis=1,
-        )
-        followed = context[:, :2].sum(axis=1)
-        context[:, 2] = np.where(followed > 0, context[:, 2] / np.maximum(followed, 1.0), 1.0)
-        # Nothing is left of a count up to the discount, so rarer entries need no row of their own.
-        kept = (pair_counts > DISCOUNT).any(axis=1)
-        common = (count > DISCOUNT).any(axis=1) | (context[:-1, :2].sum(axis=1) > DISCOUNT)
-        number = np.append(common, True)
-        return cls(vocabulary[common], unigram[number], context[number], pairs[kept], pair_counts[kept])
-
     def differences(self, words: Words) -> np.ndarray:
         """For each word, its log-likelihood in toxic texts less that in ordinary ones."""
         place = _looked_up(self.words, words.code)
@@ -115,6 +71,54 @@ class KneserNeyPair:
         return np.where(place < len(self.words), np.log(probability[:, 1] / probability[:, 0]), 0.0)
 
 
+def fit_models(examples: DataFrame, split: Splitter) -> KneserNeyPair:
+    """Counts are numbers of texts that hold an expression, so repeated lines weigh once.
+
+    All counts are taken on the executors. Nothing is left of a count up to the discount, so
+    only the few expressions above it, and totals, come to the driver.
+    """
+
+    def expressions(batches):
+        for batch in batches:
+            labels = batch.column(1).to_numpy()
+            for i, _, data, offsets in blocks(batch.column(0), 1):
+                words = split(data, offsets)
+                pairs, full = words.ngrams(2)
+                _, first = np.unique(pairs[full], return_index=True)
+                at, single = np.flatnonzero(full)[first], np.unique(words.code)
+                none = np.zeros(len(single), np.uint64)
+                columns = [np.concatenate(x).view(np.int64) for x in ((pairs[at], none), (words.code[at], none), (words.code[at + 1], single))]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(np.full(len(columns[0]), labels[i], np.int64))], ["pair", "before", "after", "toxic"]
+                )
+
+    found = examples.select("text", "toxic").mapInArrow(expressions, "pair bigint, before bigint, after bigint, toxic bigint")
+    counted = pinned(found.groupBy("pair", "before", "after").agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1")))
+    pairs, singles, zero = counted.where("pair <> 0"), counted.where("pair = 0"), F.lit(0)
+    freed = F.least("n0", F.lit(DISCOUNT)) + F.least("n1", F.lit(DISCOUNT))
+    parts = singles.select(F.col("after").alias("word"), "n0", "n1", zero.alias("contexts"), zero.alias("f0"), zero.alias("f1"), F.lit(0.0).alias("freed"))
+    parts = parts.union(pairs.select("after", zero, zero, F.lit(1), zero, zero, F.lit(0.0)))
+    parts = parts.union(pairs.select("before", zero, zero, zero, "n0", "n1", freed))
+    words = pinned(parts.groupBy("word").agg(*(F.sum(c).cast("double").alias(c) for c in parts.columns[1:])))
+    total = words.agg(F.sum("n0"), F.sum("n1"), F.sum("contexts"), F.sum(freed), F.count("*")).first()
+    n0, n1, contexts, taken, distinct = (float(x or 0) for x in total)
+    common = words.where((F.greatest("n0", "n1") > DISCOUNT) | (F.col("f0") + F.col("f1") > DISCOUNT)).toPandas()
+    frequent = pairs.where(F.greatest("n0", "n1") > DISCOUNT).select("pair", "n0", "n1").toPandas()
+    codes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    common = common.iloc[order]
+    # Shared backoff: in how many different contexts a word follows, in either class.
+    shared = np.append(common["contexts"].to_numpy() + 1.0, 1.0) / (contexts + distinct + 1.0)
+    above = np.maximum(np.vstack([common[["n0", "n1"]].to_numpy(), np.zeros((1, 2))]) - DISCOUNT, 0.0)
+    unigram = above / np.maximum([n0, n1], 1.0) + max(taken, 1.0) / max(n0 + n1, 1.0) * shared[:, None]
+    followed = (common["f0"] + common["f1"]).to_numpy()
+    weight = np.where(followed > 0, common["freed"].to_numpy() / np.maximum(followed, 1.0), 1.0)
+    context = np.vstack([np.column_stack([common[["f0", "f1"]].to_numpy(), weight]), [[0.0, 0.0, 1.0]]])
+    keys = frequent["pair"].to_numpy(np.int64).view(np.uint64)
+    by_key = np.argsort(keys)
+    return KneserNeyPair(codes[order], unigram, context, keys[by_key], frequent[["n0", "n1"]].to_numpy(float)[by_key])
+
+
 def _features(difference: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` texts: 1, its mean difference per word, and that of its most toxic passage of each length."""
     out = np.zeros((n, 2 + len(PASSAGES)))
@@ -154,26 +158,36 @@ def toxicity_score(examples: DataFrame, text: Column) -> Column:
     nothing for either class.
     """
     split = Splitter(PUNCTUATION, fold_case=True)
-    rows = examples.where("text IS NOT NULL AND toxic IS NOT NULL AND calibrates IS NOT NULL").dropDuplicates(["text"])
-    sample = rows.select("text", F.col("toxic").cast("int"), "calibrates").toArrow()
-    texts = [split(data, offsets) for value in sample["text"] for *_, data, offsets in blocks(pa.array([value.as_py()], pa.string()))]
+
+    @F.arrow_udf("bigint")
+    def smallest_run(values: pa.Array) -> pa.Array:
+        runs = [split(data, offsets).ngrams(5)[0].min(initial=_LARGEST) for *_, data, offsets in blocks(values, 1)]
+        return pa.array(np.array(runs, np.uint64).view(np.int64))
+
     # Near copies mostly share the smallest code of their five-word runs; one of each set is enough.
-    smallest = [int(t.ngrams(5)[0].min(initial=np.iinfo(np.uint64).max)) for t in texts]
-    alone = np.unique(np.array(smallest, np.uint64), return_index=True)[1]
-    texts = [texts[k] for k in alone]
-    toxic = sample["toxic"].to_numpy().astype(int)[alone]
-    calibrates = sample["calibrates"].to_numpy().astype(bool)[alone]
-    model = KneserNeyPair.fit([t for t, c in zip(texts, calibrates) if not c], toxic[~calibrates])
-    features = [_features(model.differences(t), t.text, 1) for t, c in zip(texts, calibrates) if c]
-    weights = _fit_logistic(np.concatenate(features or [np.zeros((0, 2 + len(PASSAGES)))]), toxic[calibrates])
+    rows = examples.where("text IS NOT NULL AND toxic IS NOT NULL AND calibrates IS NOT NULL")
+    rows = rows.select("text", F.col("toxic").cast("bigint").alias("toxic"), "calibrates", smallest_run("text").alias("run"))
+    chosen = F.min_by(F.struct("text", "toxic", "calibrates"), F.struct("calibrates", F.xxhash64("text"), "toxic"))
+    sample = pinned(rows.groupBy("run").agg(chosen.alias("row")).select("row.*"))
+    model = fit_models(sample.where("NOT calibrates"), split)
+
+    def features(values: pa.Array) -> np.ndarray:
+        found = [np.zeros((0, 2 + len(PASSAGES)))]
+        for i, j, data, offsets in blocks(values):
+            words = split(data, offsets)
+            found.append(_features(model.differences(words), words.text, j - i))
+        return np.concatenate(found)
+
+    @F.arrow_udf("array<double>")
+    def measured(values: pa.Array) -> pa.Array:
+        return pa.array(list(features(values)), pa.list_(pa.float64()))
+
+    marks = sample.where("calibrates").select(measured("text").alias("features"), "toxic").toPandas()
+    weights = _fit_logistic(np.array([*marks["features"]]).reshape(-1, 2 + len(PASSAGES)), marks["toxic"].to_numpy(float))
 
     @F.arrow_udf("double")
     def score(values: pa.Array) -> pa.Array:
-        scores = [np.empty(0)]
-        for i, j, data, offsets in blocks(values):
-            words = split(data, offsets)
-            scores.append(_logistic(_features(model.differences(words), words.text, j - i) @ weights))
-        return pa.array(np.concatenate(scores))
+        return pa.array(_logistic(features(values) @ weights))
 
     return score(text)
 
