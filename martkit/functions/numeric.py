@@ -35,10 +35,13 @@ def round_half_up_ratio(num: Column, den: Column, places: int = 2, num_scale: in
 def exact(value: Column, scale: int = VALUE_SCALE) -> Column:
     """A stored double as an exact decimal with ``scale`` places, for sums that must not drift.
 
-    A value with no decimal form (NaN or an infinity) becomes NULL, so it is skipped like a
-    missing value instead of failing the job.
+    A value that has no such form (NaN, an infinity, or one with more decimals) fails the job with
+    an error that names it; it is never dropped or shortened.
     """
-    return value.try_cast(f"decimal(38,{scale})")
+    held = value.try_cast(f"decimal(38,{scale})")
+    same = held.cast("double") == value.cast("double")
+    message = F.concat(F.lit(f"no exact value with {scale} decimals for "), value.cast("string"))
+    return F.when(value.isNull() | F.coalesce(same, F.lit(False)), held).otherwise(F.raise_error(message).cast(f"decimal(38,{scale})"))
 
 
 def round_half_up_mean(total: Column, count: Column, places: int = 2, scale: int = VALUE_SCALE) -> Column:

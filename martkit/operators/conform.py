@@ -33,21 +33,12 @@ def conform(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows that satisfy ``schema`` and quarantined rows.
 
     The quarantine has the declared columns plus ``null_fields``, the dotted names of the NULL
-    required fields (a NULL struct is named once, not per member).
+    required fields. The members of a NULL struct are NULL too and are named with it.
     """
     typed = df.select(*[F.col(f.name).try_cast(_nullable(f.dataType)).alias(f.name) for f in schema.fields])
     checks = _required_fields(schema)
     flagged = [F.when(col.isNull(), F.lit(name)) for name, col in checks]
-    # A member of a NULL struct is NULL too; name only the outermost NULL field.
     null_fields = F.filter(F.array(*flagged), lambda x: x.isNotNull())
-    parents = {name for name, _ in checks}
-    null_fields = F.filter(
-        null_fields,
-        lambda x: ~F.exists(
-            F.array(*[F.lit(p) for p in parents]),
-            lambda p: x.startswith(F.concat(p, F.lit("."))) & F.array_contains(null_fields, p),
-        ),
-    )
     ok = None
     for _, col in checks:
         ok = col.isNotNull() if ok is None else ok & col.isNotNull()

@@ -365,7 +365,9 @@ def customer_360_table(users: DataFrame, transactions: DataFrame, activity: Data
 
 
 def cohort_retention_table(users: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Share of each registration-month cohort with a completed payment in each later month.
+    """Share of each registration-month cohort with a completed payment in each month since.
+
+    Every month up to the last one with a completed payment has a row, also when nobody paid.
 
     Cohorts come from the kept user rows (users without a registration date have none); a
     user counts once per month however many payments it made. Months before registration are
@@ -382,12 +384,15 @@ def cohort_retention_table(users: DataFrame, transactions: DataFrame) -> DataFra
         "cohort_month", F.months_between("activity_month", "cohort_month").cast("int").alias("months_since")
     ).where(F.col("months_since") >= 0)
     counts = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_users"))
-    return counts.join(sizes, "cohort_month").select(
+    last = months.agg(F.max("activity_month")).scalar()
+    span = F.months_between(last, "cohort_month").cast("int")
+    grid = sizes.where(span >= 0).withColumn("months_since", F.explode(F.sequence(F.lit(0), span)))
+    return grid.join(counts, ["cohort_month", "months_since"], "left").select(
         "cohort_month",
         "months_since",
         "cohort_users",
-        "active_users",
-        percent_half_up(F.col("active_users"), F.col("cohort_users")).alias("retention_pct"),
+        F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
+        percent_half_up(F.coalesce("active_users", F.lit(0)), F.col("cohort_users")).alias("retention_pct"),
     )
 
 
@@ -673,8 +678,12 @@ months AS (SELECT DISTINCT user_id, date_trunc('month', transaction_date)::DATE
 active AS (
   SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.activity_month) AS INTEGER) AS months_since
   FROM months m JOIN cohorts c ON c.user_id = m.user_id),
-counts AS (SELECT cohort_month, months_since, count(*) AS active_users FROM active WHERE months_since >= 0 GROUP BY 1, 2)
-SELECT k.cohort_month, k.months_since, s.cohort_users::BIGINT AS cohort_users, k.active_users::BIGINT AS active_users,
-       (floor((k.active_users * 20000 + s.cohort_users) / (2 * s.cohort_users)) / 100.0)::DOUBLE AS retention_pct
-FROM counts k JOIN sizes s ON s.cohort_month = k.cohort_month
+counts AS (SELECT cohort_month, months_since, count(*) AS active_users FROM active WHERE months_since >= 0 GROUP BY 1, 2),
+grid AS (
+  SELECT cohort_month, cohort_users,
+         CAST(unnest(range(0, datediff('month', cohort_month, (SELECT max(activity_month) FROM months)) + 1)) AS INTEGER) AS months_since
+  FROM sizes)
+SELECT g.cohort_month, g.months_since, g.cohort_users::BIGINT AS cohort_users, coalesce(k.active_users, 0)::BIGINT AS active_users,
+       (floor((coalesce(k.active_users, 0) * 20000 + g.cohort_users) / (2 * g.cohort_users)) / 100.0)::DOUBLE AS retention_pct
+FROM grid g LEFT JOIN counts k ON k.cohort_month = g.cohort_month AND k.months_since = g.months_since
 """

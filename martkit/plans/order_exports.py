@@ -64,7 +64,8 @@ def value_by_category_table(lines: DataFrame) -> DataFrame:
 def average_check_per_day_table(lines: DataFrame) -> DataFrame:
     """Per order day: mean unit price and mean line value (unparsable dates form the NULL day)."""
     value = exact(F.col("price")) * F.col("quantity")
-    per_day = lines.groupBy(F.try_to_date(F.col("order_date")).alias("order_date")).agg(
+    day = F.when(F.col("order_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("order_date")))
+    per_day = lines.groupBy(day.alias("order_date")).agg(
         F.sum(exact(F.col("price"))).alias("_p"),
         F.count("price").alias("_np"),
         F.sum(value).alias("_v"),
@@ -72,8 +73,8 @@ def average_check_per_day_table(lines: DataFrame) -> DataFrame:
     )
     return per_day.select(
         "order_date",
-        F.when(F.col("_np") > 0, (F.col("_p") / F.col("_np")).cast("double")).alias("average_check"),
-        F.when(F.col("_nv") > 0, (F.col("_v") / F.col("_nv")).cast("double")).alias("weighted_check"),
+        F.when(F.col("_np") > 0, F.col("_p").cast("double") / F.col("_np")).alias("average_check"),
+        F.when(F.col("_nv") > 0, F.col("_v").cast("double") / F.col("_nv")).alias("weighted_check"),
     )
 
 

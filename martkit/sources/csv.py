@@ -26,13 +26,12 @@ def read_csv(
     schema: str | StructType,
     header: bool = False,
     sep: str = ",",
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files (a file, a folder or a glob; local, shared or object store) by position.
 
-    ``multi_line`` lets a quoted value contain line breaks, at the price of reading each file in
-    one task; exports written as many part files parallelise anyway. Pass ``False`` for large
-    single files known to hold no line breaks inside values, so Spark can split them.
+    Large files are split over several tasks. Exports with line breaks inside quoted values need
+    ``multi_line=True``, which reads each file in one task.
     """
     return (
         spark.read.schema(schema)

@@ -85,7 +85,7 @@ DAILY_UNITS_COLUMNS = ["date", "total_units_sold", "sale_rows"]
 
 
 def stream_daily_units(
-    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep per-day pieces and row counts up to date from arriving sale files; late rows included."""
     sales = _source(spark, source, "product_sales", files_per_batch)
@@ -108,7 +108,7 @@ def stream_seller_daily_revenue(
     target: str,
     checkpoint: str,
     trigger: str = "available",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain revenue per seller and day from arriving sale files joined to the catalogues.
 
@@ -140,7 +140,7 @@ PAYMENT_COLUMNS = ["user_id", "transaction_count", "total_amount", *COUNTED_METH
 
 
 def stream_payment_totals(
-    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
     """Upsert per-user completed payment counts and totals as payment files arrive."""
     payments = _source(spark, source, "transactions", files_per_batch)
@@ -166,7 +166,7 @@ def stream_session_metrics(
     target: str,
     checkpoint: str,
     trigger: str = "available",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Maintain per-user session metrics from arriving activity files, deduplicating across files.
@@ -208,14 +208,14 @@ def stream_session_metrics(
 
 
 def stream_orders_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
     """Append every newly landed headerless order CSV file to a Parquet table exactly once."""
     reader = (
         spark.readStream.schema(SCHEMAS["order_headers_csv"])
         .option("header", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", READ_NULL_VALUE)
@@ -242,7 +242,7 @@ def stream_hourly_activity_watermarked(
     checkpoint: str,
     lateness: str = "2 hours",
     trigger: str = "available",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly session counts per normalised device; each hour closes ``lateness`` after its end.
 
@@ -273,7 +273,7 @@ CADENCE_COLUMNS = ["user_id", "total_transactions", "avg_transaction_amount", "a
 
 
 def stream_purchase_cadence(
-    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain per-user completed purchase count, mean amount and mean gap from arriving payments.
 
@@ -293,7 +293,7 @@ def stream_user_activity_mart(
     target: str,
     checkpoint: str,
     trigger: str = "available",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The activity mart kept current from arriving activity and payment files.
 

@@ -29,7 +29,7 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else value
+        return value
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None
@@ -71,10 +71,12 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
-def same_value(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+def same_value(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))

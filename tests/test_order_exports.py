@@ -68,7 +68,7 @@ def test_conform_names_null_fields(spark):
     accepted, rejected = conform(df, ox.NESTED_ORDER_SCHEMA)
     assert [r.order_id for r in accepted.collect()] == [1]
     names = {r.order_id: r.null_fields for r in rejected.collect()}
-    assert names == {2: ["customer_name", "items.quantity"], 3: ["items"]}
+    assert names == {2: ["customer_name", "items.quantity"], 3: ["items", "items.product_name", "items.quantity", "items.price"]}
 
 
 def test_product_filter_is_case_sensitive_and_not_on_customer(spark):

@@ -1,7 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from martkit.functions.numeric import exact
 from martkit.plans import sales
 from oracle import assert_matches_sql
 
@@ -82,10 +84,18 @@ def test_odd_rows_match_expected_sql(spark):
         assert_matches_sql(job(spark, odd), sql, odd, ordered=True)
 
 
-def test_non_finite_values_do_not_fail_exact_sums(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("value", [float("nan"), float("inf"), 0.12345678])
+def test_values_without_an_exact_form_fail_by_name(spark, value):
+    df = spark.createDataFrame([(1.25,), (None,), (value,)], "v double")
+    assert df.where("v = 1.25 OR v IS NULL").agg(F.sum(exact(F.col("v"))).cast("double")).first()[0] == 1.25
+    with pytest.raises(Exception, match="no exact value with 6 decimals"):
+        df.agg(F.sum(exact(F.col("v")))).collect()
 
-    from martkit.functions.numeric import exact
 
-    df = spark.createDataFrame([(1.25,), (float("nan"),), (float("inf"),), (None,)], "v double")
-    assert df.agg(F.sum(exact(F.col("v"))).cast("double")).first()[0] == 1.25
+def test_mean_daily_revenue_is_not_rounded(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(k, 1, 1, day + dt.timedelta(days=k), pieces, "") for k, pieces in enumerate((1, 1, 2))]
+    sold = spark.createDataFrame(rows, "order_id long, product_id long, seller_id long, date date, num_pieces_sold int, bill_raw_text string")
+    products = spark.createDataFrame([(1, 0.01)], "product_id long, price double")
+    sellers = spark.createDataFrame([(1, "A", 1.0)], "seller_id long, seller_name string, daily_target double")
+    assert sales.seller_avg_daily_revenue_report(sold, products, sellers).first()["avg_daily_revenue"] == 0.04 / 3
