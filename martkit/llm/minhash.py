@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from martkit.llm.graph import components, pinned, selected
 from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks, mixed
@@ -103,13 +104,13 @@ def _counted(text: np.ndarray, code: np.ndarray, narrow: np.uint64) -> np.ndarra
     return np.stack([(packed[first] // narrow).astype(float) + text[0], (packed[first] % narrow).astype(float), 1.0 + np.log(count)])
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(ArrayType(LongType()))
 def band_keys(texts: pa.Array) -> pa.Array:
     """The text's key in each band; none for a text without words."""
     return _band_keys(texts)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def shingle_set(texts: pa.Array) -> pa.Array:
     """The text's distinct shingle codes in ascending order, as packed 64-bit numbers."""
     found = []
@@ -120,7 +121,7 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two packed sets."""
     out = []

@@ -83,7 +83,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, re
     links = judged.select(F.col("address").alias("a"), F.col("served").alias("b")).where("served IS NOT NULL")
     links = links.union(judged.select("served", "canonical").where("canonical IS NOT NULL AND served IS NOT NULL"))
     if redirects is not None:
-        links = links.union(redirects.select(served_address(F.col("source")), served_address(F.col("target"))).dropna())
+        links = links.union(redirects.select(served_address(F.col("source")).alias("a"), served_address(F.col("target")).alias("b")).dropna())
     aliases = components(links)
 
     seeds = judged.where("found IS NOT NULL AND served IS NOT NULL").select("served", F.col("found.verdict").alias("verdict")).distinct()
