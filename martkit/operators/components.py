@@ -6,8 +6,8 @@ remaining distance to the smallest id of the component. Labels only ever decreas
 ends when a round changes nothing. Each round's labels are checkpointed to the shared checkpoint
 folder, which bounds the lineage and lets a lost executor recompute only the current round.
 
-Hot components are handled by the joins themselves: a label shared by many nodes is a skewed
-key on one side only, which adaptive execution splits.
+A contact or label that very many nodes share is dealt over several tasks (``join_spread``).
+Adaptive execution can't split such a key where the other side is an aggregate over it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,26 @@ from martkit.session import require_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
+#: Tasks that share the rows of one key in ``join_spread``.
+SALTS = 64
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row per ``key``; a hot key's rows are dealt by ``spread_by``.
+
+    Only the parts of a key that exist get a copy of its row in ``table``. ``rows`` is read twice, so pin it.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    parts = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(parts, [key, "_salt"]).drop("_salt")
+
 
 def group_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member (a star, not all pairs)."""
+    require_checkpoint_dir(members.sparkSession)
+    members = members.checkpoint(eager=True)
     smallest = members.groupBy(group).agg(F.min(node).alias("_root"))
-    linked = members.join(smallest, group).select(F.col(node).alias("src"), F.col("_root").alias("dst"))
+    linked = join_spread(members, smallest, group, node).select(F.col(node).alias("src"), F.col("_root").alias("dst"))
     return linked.where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -51,16 +66,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
         )
         stepped = labels.join(reached.withColumnRenamed("src", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("nearest", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.id"))
-            .select(
-                F.col("a.id").alias("id"),
-                F.least(F.col("a.label"), F.col("b.label")).alias("label"),
-                F.col("a.old").alias("old"),
-            )
         ).checkpoint(eager=True)
+        above = stepped.select(F.col("id").alias("label"), F.col("label").alias("above"))
+        jumped = join_spread(stepped, above, "label", "id").select("id", F.least("label", "above").alias("label"), "old")
+        jumped = jumped.checkpoint(eager=True)
         changed = jumped.where(F.col("label") != F.col("old")).count()
         labels = jumped.select("id", "label")
         log.info("connected_components round=%d changed=%d", rounds, changed)

@@ -26,7 +26,7 @@ from martkit.functions.contacts import (
 )
 from martkit.functions.labels import normalise_word
 from martkit.functions.numeric import exact, percent_half_up, round_half_up_mean, round_half_up_ratio
-from martkit.operators.components import connected_components, group_edges
+from martkit.operators.components import connected_components, group_edges, join_spread
 from martkit.operators.dedup import Order, keep_first
 from martkit.operators.expand import repeat_rows
 from martkit.operators.joins import join_inline_lookup
@@ -219,7 +219,9 @@ def previous_purchase_table(transactions: DataFrame) -> DataFrame:
     days = copies.groupBy("user_id", "transaction_date").agg(F.min("transaction_id").alias("first_id"))
     by_day = Window.partitionBy("user_id").orderBy("transaction_date")
     days = days.withColumn("day_before", F.lag("transaction_date").over(by_day))
-    joined = copies.join(days, ["user_id", "transaction_date"])
+    # Joined by the purchase's id as well, so a user's busy day is spread over tasks.
+    firsts = days.select("user_id", "transaction_date", F.col("first_id").alias("transaction_id"), "day_before", F.lit(True).alias("first"))
+    joined = copies.where(F.col("transaction_date").isNotNull()).join(firsts, ["user_id", "transaction_date", "transaction_id"], "left")
     # The first copy of a day's first purchase follows the previous day; every other row follows
     # a purchase on the same day. Each (previous date, count) pair becomes counted rows in one pass.
     def pair(prev: Column, n: Column) -> Column:
@@ -227,7 +229,7 @@ def previous_purchase_table(transactions: DataFrame) -> DataFrame:
 
     same_day = F.col("transaction_date")
     pairs = F.when(
-        F.col("transaction_id") == F.col("first_id"),
+        F.col("first"),
         F.array(pair(F.col("day_before"), F.lit(1)), pair(same_day, F.col("k") - 1)),
     ).otherwise(F.array(pair(same_day, F.col("k"))))
     cols = ["transaction_id", "user_id", "transaction_date"]
@@ -421,7 +423,7 @@ def contact_clusters_table(users: DataFrame) -> DataFrame:
     nodes = users.select("user_id").distinct()
     labels = connected_components(nodes, edges, node="user_id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return join_spread(labels, sizes, "component", "user_id").select(
         "user_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
 

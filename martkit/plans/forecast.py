@@ -9,8 +9,8 @@ The model is a multiplicative level x weekday profile, estimated per seller with
   the mean of all days in those weeks (1 when the seller sold nothing in them);
 * forecast for day t = level x factor(weekday of t), for t = 1 .. ``horizon`` days after the end.
 
-Work is bounded by sellers x history days after the first aggregation, so the raw sale rows are
-read once and a busy seller never holds up one task.
+The sale rows are read once, into a checkpointed table of pieces per seller and day. All further
+work is bounded by sellers x history days, and a busy seller never holds up one task.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.session import require_checkpoint_dir
 from martkit.sources.tables import read_table
 
 
 def seller_daily_history(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """Pieces per known seller and day, every day from the seller's first sale to the last day on record."""
-    daily = (
-        sales.join(sellers.select("seller_id"), "seller_id", "left_semi")
-        .groupBy("seller_id", "date")
-        .agg(F.coalesce(F.sum("num_pieces_sold"), F.lit(0)).alias("pieces"))
-    )
-    end = sales.agg(F.max("date")).scalar()
+    require_checkpoint_dir(sales.sparkSession)
+    sold = sales.groupBy("seller_id", "date").agg(F.coalesce(F.sum("num_pieces_sold"), F.lit(0)).alias("pieces"))
+    sold = sold.checkpoint(eager=True)
+    # Sales of unknown sellers count for the last day on record only.
+    end = sold.agg(F.max("date")).scalar()
+    daily = sold.join(sellers.select("seller_id"), "seller_id", "left_semi")
     spans = daily.groupBy("seller_id").agg(F.min("date").alias("first"))
     calendar = spans.select("seller_id", F.explode(F.sequence(F.col("first"), end)).alias("date"))
     return calendar.join(daily, ["seller_id", "date"], "left").select(

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state on local disk with changes kept in the checkpoint, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -81,12 +83,17 @@ def shared_dir(spark: SparkSession) -> str | None:
 def output_root(spark: SparkSession, explicit: str | None = None) -> str:
     """Where jobs write tables and reports.
 
-    ``explicit`` if given; else under the shared folder named by ``spark.checkpoint.dir``; else
-    under the session's warehouse folder, where Spark itself keeps managed tables.
+    ``explicit`` if given; else under the shared folder named by ``spark.checkpoint.dir``. A session
+    on one machine may go without it and use its warehouse folder; on a cluster that is an error.
     """
     if explicit:
         return explicit.rstrip("/")
-    root = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = shared_dir(spark)
+    if root is None:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/martkit"
 
 

@@ -73,10 +73,15 @@ def save_report(
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` as the new current run of report ``name`` and return it as read back."""
+    """Write ``df`` as the new current run of report ``name`` and return it as read back.
+
+    The catalog's view ``name`` then shows this run, so readers find the current report by its name.
+    """
     path = write_snapshot(df, f"{output_root(spark, out)}/{name}", partition_by, max_records_per_file=max_records_per_file)
     written = spark.read.parquet(path)
     # Keep the producer's column order (partition columns come back last otherwise).
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
     return written.select(*df.columns)
 
 

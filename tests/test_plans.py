@@ -4,7 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from martkit.operators.components import join_spread
 from martkit.plans import customers, sales, shop
 from martkit.sources.tables import read_table
 
@@ -80,3 +82,20 @@ def test_no_job_plans_a_cartesian_product_or_python(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         assert "EvalPython" not in plan, name
         assert ("Window" in plan) <= (name in WINDOWED), name
+
+
+def test_a_hot_key_is_joined_by_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = join_spread(rows, sizes, "key", "id")
+        assert joined.count() == 20_000 and joined.where("key = 0").agg(F.min("size"), F.max("size")).first()[:] == (18_001, 18_001)
+        tasks = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert tasks.max() < 10_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

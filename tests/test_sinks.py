@@ -37,3 +37,9 @@ def test_rows_per_file_are_capped(spark, out_dir):
     path = write_snapshot(spark.range(100).coalesce(1), out_dir + "/c", max_records_per_file=30)
     files = [f for f in os.listdir(path.replace("file:", "")) if f.endswith(".parquet")]
     assert len(files) == 4 and spark.read.parquet(path).count() == 100
+
+
+def test_a_report_read_by_name_is_its_newest_run(spark, out_dir):
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")]):
+        save_report(spark, spark.createDataFrame(rows, "x int, day string"), "named_report", out_dir, partition_by=["day"])
+    assert [tuple(r) for r in spark.table("named_report").collect()] == [(3, "c")]
