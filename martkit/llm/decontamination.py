@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.graph import unused_name
 from martkit.llm.words import PUNCTUATION, Splitter, blocks
 from martkit.sources.tables import read_table
 
@@ -227,9 +228,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str =
     A document of which they cover more than ``max_coverage`` goes as a whole. All other rows and
     all columns stay as they are.
     """
-    found = "_benchmark_hits"
-    while found in docs.columns:
-        found += "_"
+    found = unused_name(docs, "_benchmark_hits")
     searched = docs.withColumn(found, benchmark_hits(benchmark, F.col(text)))
     kept = searched.where(hit_words(F.col(found)) <= max_coverage * F.col(found)["n_words"])
     return kept.withColumn(text, F.coalesce(F.col(found)["cleaned"], F.col(text))).select(*docs.columns)

@@ -19,6 +19,14 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Most ids that are sent to every task instead of shuffling the texts they select (about 16 bytes each).
 BROADCAST_IDS = 2_000_000
 
@@ -26,6 +34,7 @@ BROADCAST_IDS = 2_000_000
 def selected(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` whose ``key`` is among ``ids``, or is not (``how="left_anti"``).
 
+    With ``how="inner"`` they also get the other columns of ``ids``.
     ``ids`` must be pinned. A list of bounded size goes to the documents; otherwise both are shuffled.
     """
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)

@@ -121,8 +121,8 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
 
     def score(table: pa.Table) -> pa.Table:
         """The partial sums of a bucket's pairs for each block; rows with the texts pass through."""
-        rows_ = table.to_pandas()
-        header = rows_["ids"].map(len) > 0
+        rows_ = table.drop_columns(["ids"]).to_pandas()
+        header = pd.Series([len(ids) > 0 for ids in table["ids"]], dtype=bool)
         parts = [np.frombuffer(x, [("text", "<u4"), ("first", "<u4"), ("second", "<u4")]) for x in rows_["packed"][~header]]
         if parts:
             entry = np.concatenate(parts)
@@ -151,7 +151,7 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
             edges = np.cumsum([0, *map(len, parts)])
             sums = [np.bincount(entry["text"][a:b] >> 2, gain[a:b], m).tobytes() for a, b, m in zip(edges, edges[1:], rows_["n"][~header])]
             rows_.loc[~header, "packed"] = pd.Series(sums, index=rows_.index[~header], dtype=object)
-        return pa.Table.from_pandas(rows_[["block", "packed", "ids"]], schema=table.select(["block", "packed", "ids"]).schema, preserve_index=False)
+        return pa.table({"block": table["block"], "packed": pa.array(rows_["packed"], pa.binary()), "ids": table["ids"]})
 
     def gather(table: pa.Table) -> pa.Table:
         sums, size, ids = 0.0, None, None

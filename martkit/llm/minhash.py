@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
-from martkit.llm.graph import components, pinned, selected
+from martkit.llm.graph import components, pinned, selected, unused_name
 from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks, mixed
 from martkit.sources.tables import read_table
 
@@ -133,10 +133,13 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(texts: DataFrame, originals: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
-    named = pinned(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = pinned(selected(docs, named, "id").select("id", shingle_set("text").alias("shingles")))
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    named = pinned(originals.select("id", "row").join(ids, "id"))
+    sets = pinned(selected(texts, named, "row", "inner").select("id", shingle_set("text").alias("shingles")))
+    if sets.count() > named.count():
+        sets = pinned(sets.dropDuplicates(["id"]))
     both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
     return both.where(jaccard("left", "right") >= SIMILARITY).select("a", "b")
 
@@ -159,40 +162,69 @@ def _rest(members: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, class_id)``: the smallest ``key`` among the texts that each row is a near copy of.
+def _row_code(key: str, text: str) -> Column:
+    """Tells rows apart by key and text, so neither has to be unique or present."""
+    return F.xxhash64(F.col(key), F.col(text))
 
-    Texts are linked from a Jaccard similarity of 0.8 on, directly or through others. Words are
-    runs of letters and digits, with A-Z read as a-z. Equal texts are always one class; a NULL
-    text, and one without words, is a class of its own. ``key`` must be unique and not NULL.
+
+def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``(name, row, first)`` for every row: its key, its code, and key and code of its class's first row.
+
+    ``first`` is NULL for a text without words.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    marked = pinned(rows.select("id", F.unhex(F.md5("text")).alias("digest"), band_keys("text").alias("bands")))
+    rows = docs.select(F.col(key).alias("name"), _row_code(key, text).alias("row"), F.col(text).alias("text"))
+    marked = pinned(rows.select("name", "row", F.unhex(F.md5("text")).alias("digest"), band_keys("text").alias("bands")))
     worded = marked.where(F.size("bands") > 0)
-    originals = pinned(worded.groupBy("digest").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")))
+    first = F.min(F.struct(F.isnull("name").alias("unnamed"), "name", "row")).alias("first")
+    distinct = worded.groupBy("digest").agg(F.min_by("bands", "row").alias("bands"), first)
+    # Texts are numbered here, as keys may be missing or shared by different texts.
+    originals = pinned(distinct.select("digest", "bands", "first", "first.row", F.monotonically_increasing_id().alias("id")))
 
     placed = originals.select("id", F.posexplode("bands").alias("band", "key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1").drop("size")
     members = pinned(placed.join(shared, "key"))
     stars = pinned(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    texts = rows.where("text IS NOT NULL")
-    links = pinned(_confirmed(texts, stars))
+    texts = rows.where("text IS NOT NULL").select("row", "text")
+    links = pinned(_confirmed(texts, originals, stars))
     classes = components(links)
     rest = _rest(members.select("key", "id", "band").join(originals.select("id", "bands"), "id"), classes)
     rest = pinned(rest.join(stars, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        classes = components(links.union(_confirmed(texts, rest)))
+        classes = components(links.union(_confirmed(texts, originals, rest)))
+
+    linked = pinned(originals.select("id", "digest", "first").join(classes.toDF("id", "class"), "id"))
+    firsts = linked.groupBy("class").agg(F.min("first").alias("class_first"))
+    moved = linked.join(firsts, "class").select("digest", "class_first")
+    named = originals.select("digest", "first").join(moved, "digest", "left").select("digest", F.coalesce("class_first", "first").alias("first"))
+    copies = worded.select("name", "row", "digest").join(named, "digest").select("name", "row", "first")
+    return copies.union(marked.where(F.coalesce(F.size("bands"), F.lit(0)) <= 0).select("name", "row", F.lit(None)))
+
 
-    named = originals.join(classes.toDF("id", "class_id"), "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
-    copies = worded.select("id", "digest").join(named, "digest").select("id", "class_id")
-    alone = marked.where(F.coalesce(F.size("bands"), F.lit(0)) <= 0).select("id", F.col("id").alias("class_id"))
-    return copies.union(alone).toDF(key, "class_id")
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, class_id)``: the smallest ``key`` among the texts that each row is a near copy of.
+
+    Texts are linked from a Jaccard similarity of 0.8 on, directly or through others. Words are
+    runs of letters and digits, with A-Z read as a-z. Equal texts are always one class; a NULL
+    text, and one without words, is a class of its own. Every row counts by its own text, also
+    where several share a ``key``; ``class_id`` is NULL only where no row of the class has a ``key``.
+    """
+    found = _classes(docs, key, text)
+    return found.select("name", F.when(F.isnull("first"), F.col("name")).otherwise(F.col("first.name"))).toDF(key, "class_id")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the first row (by ``key``) of each class of near copies; columns stay as they are."""
-    copies = pinned(near_duplicates(docs, key, text).where(F.col(key) != F.col("class_id")).select(key))
-    return selected(docs, copies, key, "left_anti")
+    """``docs`` with only the first row (by ``key``) of each class of near copies; columns stay as they are.
+
+    Of rows that repeat both key and text, any one stays. Texts without words all stay.
+    """
+    code = unused_name(docs, "_row")
+    found = pinned(_classes(docs, key, text).where("first IS NOT NULL").select(F.col("row").alias(code), (F.col("row") != F.col("first.row")).alias("copy")))
+    repeated = pinned(found.where("NOT copy").groupBy(code).count().where("count > 1").select(code))
+    coded = docs.withColumn(code, _row_code(key, text))
+    kept = selected(coded, pinned(found.where("copy").select(code).union(repeated).distinct()), code, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(selected(coded, repeated, code).dropDuplicates([code]))
+    return kept.select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,8 @@ def shard_documents(docs: DataFrame, depth: int = 3, key: str = "doc_id", text:
     for _ in range(depth):
         spans = nodes.groupBy("node").agg(*((F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS)).collect()
         chosen = {row["node"]: max(DIMENSIONS, key=lambda d: row[d]) for row in spans}
+        if not chosen:
+            break
         cuts = _medians(nodes, chosen)
         upper = F.coalesce(*(F.when(F.col("node") == n, F.col(chosen[n]) >= F.lit(cut)) for n, cut in cuts.items()), F.lit(False))
         nodes = nodes.withColumn("node", F.col("node") * 2 + upper.cast("int"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.graph import pinned
+from martkit.llm.graph import pinned, unused_name
 from martkit.sources.tables import read_table
 
 #: Titles that introduce a name, by gender.
@@ -153,13 +153,14 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     named = named.select("_row", "entity", _rendered(F.col("kind"), F.col("entity"), F.col("drawn")).alias("surrogate"))
     tables = pinned(named.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates")))
 
-    marked = docs.withColumn("_row", row)
+    code, surrogates = unused_name(docs, "_row"), unused_name(docs, "_surrogates")
+    marked = docs.withColumn(code, row)
     touched = _may_hold_any(F.col(text))
-    changed = marked.where(touched).join(tables, "_row", "left")
+    changed = marked.where(touched).join(tables.toDF(code, surrogates), code, "left")
     between = F.split(text, ANY, -1)
     matches = F.concat(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array(F.lit("")))
-    pieces = F.zip_with(between, matches, lambda p, m: F.concat(p, F.coalesce(F.get(F.array(F.col("_surrogates")[m]), F.lit(0)), m)))
-    changed = changed.withColumn(text, F.when(F.col("_surrogates").isNull(), F.col(text)).otherwise(F.array_join(pieces, "")))
+    pieces = F.zip_with(between, matches, lambda p, m: F.concat(p, F.coalesce(F.get(F.array(F.col(surrogates)[m]), F.lit(0)), m)))
+    changed = changed.withColumn(text, F.when(F.col(surrogates).isNull(), F.col(text)).otherwise(F.array_join(pieces, "")))
     return marked.where(~touched).select(*docs.columns).union(changed.select(*docs.columns))
 
 

@@ -155,7 +155,7 @@ def toxicity_score(examples: DataFrame, text: Column) -> Column:
     ``examples`` has ``text``, ``toxic`` (0 or 1) and ``calibrates`` (boolean): the models learn
     from the rows without that mark, the logistic curve from the others. Rows with a NULL, and
     exact or near copies, are left out. A NULL text or one without words scores like one that says
-    nothing for either class.
+    nothing for either class. Unless the calibrating rows hold both classes, every text scores 0.
     """
     split = Splitter(PUNCTUATION, fold_case=True)
 
@@ -183,6 +183,8 @@ def toxicity_score(examples: DataFrame, text: Column) -> Column:
         return pa.array(list(features(values)), pa.list_(pa.float64()))
 
     marks = sample.where("calibrates").select(measured("text").alias("features"), "toxic").toPandas()
+    if marks["toxic"].nunique() < 2:
+        return F.lit(0.0)
     weights = _fit_logistic(np.array([*marks["features"]]).reshape(-1, 2 + len(PASSAGES)), marks["toxic"].to_numpy(float))
 
     @F.arrow_udf("double")
