@@ -176,9 +176,10 @@ def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     marked = pinned(rows.select("name", "row", F.unhex(F.md5("text")).alias("digest"), band_keys("text").alias("bands")))
     worded = marked.where(F.size("bands") > 0)
     first = F.min(F.struct(F.isnull("name").alias("unnamed"), "name", "row")).alias("first")
-    distinct = worded.groupBy("digest").agg(F.min_by("bands", "row").alias("bands"), first)
-    # Texts are numbered here, as keys may be missing or shared by different texts.
-    originals = pinned(distinct.select("digest", "bands", "first", "first.row", F.monotonically_increasing_id().alias("id")))
+    distinct = pinned(worded.groupBy("digest").agg(F.min_by("bands", "row").alias("bands"), first))
+    # Texts get numbers, as keys may be missing or shared by different texts. The order of the keys
+    # is kept: a text is mostly older than its copies, and so stays the one they are compared with.
+    originals = pinned(distinct.orderBy("first").select("digest", "bands", "first", "first.row", F.monotonically_increasing_id().alias("id")))
 
     placed = originals.select("id", F.posexplode("bands").alias("band", "key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1").drop("size")
