@@ -128,12 +128,15 @@ def default_ranks_path() -> str:
 
 
 def packed_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` with a checksum of their tokens and their places in sequences."""
-    pieces = token_pieces(docs, ranks_path or default_ranks_path())
-    kept = pinned(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack_pieces(kept, ["doc_id", "piece"])
+    """The pieces of ``docs`` with their tokens (``ids``, as in ``token_pieces``) and their places in sequences."""
+    # Keys may repeat or be missing, so each piece gets a number to find its tokens by.
+    pieces = pinned(token_pieces(docs, ranks_path or default_ranks_path()).withColumn("_piece", F.monotonically_increasing_id()))
+    # Only lengths and numbers are sorted and placed.
+    places = pack_pieces(pinned(pieces.select("_piece", "length")), ["_piece"])
+    return pieces.join(places.drop("length"), "_piece").drop("_piece")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces, packed into sequences of at most 2048 tokens."""
-    return packed_documents(read_table(spark, data_dir, "documents"))
+    """Every document's pieces, packed into sequences of at most 2048 tokens, with a checksum of their tokens."""
+    packed = packed_documents(read_table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
