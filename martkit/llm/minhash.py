@@ -8,8 +8,8 @@ Jaccard similarity. A shingle stops as soon as it is later than every register o
 Texts that agree in a whole band of registers are candidates. Within a band's bucket each text is
 first compared with the bucket's smallest id, never with all others; components of confirmed
 links then show which buckets still hold unconnected texts. Those are compared pair by pair where
-they are few, and divided by further bands where they are many. A link is confirmed by the exact
-Jaccard similarity of the shingle sets.
+they are few. Where they are many, they are joined on their rarest shingles, which misses no similar
+pair. A link is confirmed by the exact Jaccard similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Largest bucket whose unconnected texts are compared pair by pair.
 PAIRWISE = 32
+#: Counters for the frequency of shingles, which share them by hash.
+SLOTS = 1 << 20
+#: Texts with one shingle that a task compares with the smaller ones among them.
+SLICE = 2000
 
 _SPLIT = Splitter(PUNCTUATION, fold_case=True)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -133,33 +137,98 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _confirmed(texts: DataFrame, originals: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def _sets(texts: DataFrame, originals: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, shingles)`` for the texts numbered ``ids``."""
     named = pinned(originals.select("id", "row").join(ids, "id"))
     sets = pinned(selected(texts, named, "row", "inner").select("id", shingle_set("text").alias("shingles")))
-    if sets.count() > named.count():
-        sets = pinned(sets.dropDuplicates(["id"]))
+    return pinned(sets.dropDuplicates(["id"])) if sets.count() > named.count() else sets
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
     both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
     return both.where(jaccard("left", "right") >= SIMILARITY).select("a", "b")
 
 
-def _rest(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of unconnected texts in the buckets of ``members`` (``key``, ``id``, ``bands``, ``band``)."""
-    known = members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
-    pairs = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for depth in range(1, BANDS + 1):
-        sizes = known.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"), F.min("id").alias("first"))
-        known = pinned(known.join(sizes.where("low <> high").drop("low", "high"), "key"))
-        few = known.where(F.col("size") <= PAIRWISE).select("key", "id", "class")
-        found = few.toDF("key", "a", "ca").join(few.toDF("key", "b", "cb"), "key").where("a < b AND ca <> cb").select("a", "b")
-        many = known.where(F.col("size") > PAIRWISE)
-        pairs = pairs.union(pinned(found.union(many.where("id <> first").select("first", "id")).distinct()))
-        if many.isEmpty():
-            break
-        further = F.get("bands", (F.col("band") + depth) % BANDS)
-        known = many.select(F.xxhash64("key", further).alias("key"), "id", "class", "bands", "band")
-    return pairs.distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+
+def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` with the ``class`` of each ``id``; an unconnected text is its own."""
+    return members.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+
+def _unconnected(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose ``key`` still holds several classes, with ``class`` and the key's ``size``."""
+    known = _classed(members, classes)
+    sizes = known.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+    return pinned(known.join(sizes.where("low <> high").drop("low", "high"), "key"))
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """``(key, id, n, place, opens)``: the rarest shingles of each text, which similar texts must share.
+
+    A text's ``n`` shingles are put in one order for all texts, rarest first. Of two similar texts,
+    the first shingle that both have is among these rows, and has ``opens`` in the smaller one.
+    """
+
+    def count(batches):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for *_, data, _ in blocks(batch.column(0), 1 << 23):
+                total += np.bincount((data.view(np.uint64) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+
+    def rarest(batches):
+        for batch in batches:
+            for i, j, data, offsets in blocks(batch.column(1), 1 << 23):
+                code, size = data.view(np.uint64), np.diff(offsets) // 8
+                text = np.repeat(np.arange(j - i), size)
+                seen = frequency[(code % np.uint64(SLOTS)).astype(np.int64)]
+                order = np.lexsort((code, seen, text))
+                place, n = np.arange(len(code)) - (offsets[:-1] // 8)[text], size[text]
+                # A shingle that occurs once has its place in the order, but leads to no other text.
+                taken = (place <= n - np.ceil(SIMILARITY * n - 1e-6)) & (seen[order] > 1)
+                opens = place <= n - np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * n - 1e-6)
+                ids = batch.column(0).take(pa.array(i + text[taken]))
+                columns = [code[order][taken].view(np.int64), n[taken], place[taken], opens[taken]]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "key", "n", "place", "opens"])
+
+    return pinned(sets.select("id", "shingles").mapInArrow(rarest, "id bigint, key bigint, n bigint, place bigint, opens boolean"))
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """Whether two texts can be similar enough if the shingle of these rows is the first that both have."""
+    left = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
+    total = F.col(f"{x}.n") + F.col(f"{y}.n")
+    return left >= total * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+
+
+def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``links`` and what else is needed to connect all similar texts of ``sets``, whatever their number."""
+    rare = _rare_shingles(sets)
+    # Most texts of a large group are connected through the smallest one with the same shingle.
+    entry = F.struct("n", "id", "place")
+    pivots = rare.where("opens").groupBy("key").agg(F.min(entry).alias("y"))
+    near = rare.select("key", entry.alias("x")).join(pivots, "key").where((F.col("x.id") != F.col("y.id")) & _may_be_similar("x", "y"))
+    stars = pinned(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    links = pinned(links.union(_confirmed(sets, stars)))
+
+    # The others are compared wherever they share a shingle. The larger texts of a common one are dealt into slices.
+    left = _unconnected(rare, components(links)).withColumn("slices", F.ceil(F.col("size") / SLICE))
+    entry = F.struct("n", "id", "place", "class")
+    larger = left.select("key", F.pmod(F.xxhash64("id"), "slices").alias("slice"), entry.alias("x"))
+    smaller = left.where("opens").select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"), entry.alias("y"))
+    ordered = F.struct("y.n", "y.id") < F.struct("x.n", "x.id")
+    near = larger.join(smaller, ["key", "slice"]).where(ordered & (F.col("x.class") != F.col("y.class")) & _may_be_similar("x", "y"))
+    pairs = near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return pinned(links.union(_confirmed(sets, pinned(pairs.join(stars, ["a", "b"], "left_anti")))))
 
 
 def _row_code(key: str, text: str) -> Column:
@@ -186,12 +255,19 @@ def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     members = pinned(placed.join(shared, "key"))
     stars = pinned(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     texts = rows.where("text IS NOT NULL").select("row", "text")
-    links = pinned(_confirmed(texts, originals, stars))
+    links = pinned(_confirmed(_sets(texts, originals, _ends(stars)), stars))
     classes = components(links)
-    rest = _rest(members.select("key", "id", "band").join(originals.select("id", "bands"), "id"), classes)
-    rest = pinned(rest.join(stars, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        classes = components(links.union(_confirmed(texts, originals, rest)))
+    rest = _unconnected(members.select("key", "id"), classes)
+    few = rest.where(F.col("size") <= PAIRWISE).select("key", "id", "class")
+    pairs = few.toDF("key", "a", "ca").join(few.toDF("key", "b", "cb"), "key").where("a < b AND ca <> cb").select("a", "b").distinct()
+    pairs = pinned(pairs.join(stars, ["a", "b"], "left_anti"))
+    many = pinned(rest.where(F.col("size") > PAIRWISE).select("id").distinct())
+    if not pairs.isEmpty():
+        links = pinned(links.union(_confirmed(_sets(texts, originals, _ends(pairs)), pairs)))
+    if not many.isEmpty():
+        links = _joined(_sets(texts, originals, many), links)
+    if not (pairs.isEmpty() and many.isEmpty()):
+        classes = components(links)
 
     linked = pinned(originals.select("id", "digest", "first").join(classes.toDF("id", "class"), "id"))
     firsts = linked.groupBy("class").agg(F.min("first").alias("class_first"))

@@ -34,6 +34,23 @@ def test_near_copies_share_a_class(spark):
     assert minhash.keep_one_of_each(docs).count() == len(set(expected.values()))
 
 
+def test_near_copies_in_a_large_group_match_brute_force(spark):
+    """All texts share a form; each resembles one other enough, and none the first."""
+    form, texts = prose(1, 176), [" ".join(prose(1, 176) + prose(2, 28))]
+    for k in range(250):
+        own = prose(100 + k, 28)
+        texts += [" ".join(form + own), " ".join(form + own[:8] + prose(1000 + k, 20))]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                expected = [expected[a] if c == expected[b] else c for c in expected]
+    assert len(set(expected)) == 251
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rows = [(k, "x" * (k % 97 + 1) if k % 3 else "a common text", None if k % 7 == 0 else "en", f"s{k % 5}") for k in range(3000)]
     docs = spark.createDataFrame([*rows, (5000, None, None, None)], "doc_id long, text string, lang string, source string")
