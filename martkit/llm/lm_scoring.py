@@ -7,8 +7,9 @@ predicts it. Each text is left out of the counts it is judged by.
 All pairs of words are counted, however rare, so the models grow with the corpus and never meet
 in one place. Each task sends the pairs of a block of texts, packed by hash, to buckets of bounded
 size. A bucket holds every occurrence of its first words, scores them, and sends one partial sum a
-text back to the block. First words too common for a bucket are counted beforehand, and their
-pairs spread over all buckets.
+text back to the block. Words and pairs too common for a bucket are counted beforehand over all
+texts: pairs of a common first word are spread over all buckets, and common pairs are scored in
+their block.
 """
 
 from __future__ import annotations
@@ -26,20 +27,30 @@ from martkit.sources.tables import read_table
 
 #: Pairs of words in a bucket, on average.
 BUCKET_PAIRS = 1_500_000
-#: First words counted beforehand, looked for in a sample of so many texts. They only even out the buckets.
-COMMON_WORDS, SAMPLE_TEXTS = 4096, 2000
+#: A word or pair is common if it would fill this share of a bucket. That only evens out the buckets.
+COMMON_SHARE = 0.25
 #: Weight of the uniform distribution over the vocabulary, in words.
 PRIOR_WORDS = 100.0
-#: One word in so many, by hash, is counted to estimate the size of the vocabulary.
-VOCABULARY_SAMPLE = 64
 #: Bytes of text in a block.
 BLOCK_BYTES = 1 << 22
 
 
-def _counts(docs: DataFrame, split: Splitter, only: np.ndarray | None) -> DataFrame:
-    """``(word, n, n_target)`` for words that are followed by another, for ``only`` some or for all.
+def _places(sorted_: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code is in ``sorted_``, and whether it is there."""
+    if not len(sorted_):
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    place = np.minimum(np.searchsorted(sorted_, codes), len(sorted_) - 1)
+    return place, sorted_[place] == codes
 
-    With ``only``, the words of the vocabulary sample are counted too, and the word 0 has the totals.
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first ^ mixed(second))
+
+
+def _counts(docs: DataFrame, split: Splitter, common: np.ndarray | None = None) -> DataFrame:
+    """``(code, n, n_target)``: how often each word is followed by another, in all and in target texts.
+
+    With ``common``, pairs that start with one of them are counted instead.
     """
 
     def count(batches):
@@ -47,21 +58,29 @@ def _counts(docs: DataFrame, split: Splitter, only: np.ndarray | None) -> DataFr
             target = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
             for i, j, data, offsets in blocks(batch.column(1), BLOCK_BYTES):
                 words = split(data, offsets)
-                followed = np.flatnonzero(words.text[1:] == words.text[:-1])
-                code, wanted = words.code[followed], target[i:j][words.text[followed]]
-                totals = len(code), int(wanted.sum())
-                if only is not None:
-                    sampled = np.unique(words.code[words.code % np.uint64(VOCABULARY_SAMPLE) == 0])
-                    place = np.minimum(np.searchsorted(only, code), len(only) - 1) if len(only) else np.zeros(len(code), np.int64)
-                    taken = only[place] == code if len(only) else np.zeros(len(code), bool)
-                    code, wanted = np.concatenate((code[taken], sampled)), np.concatenate((wanted[taken], np.zeros(len(sampled), np.int64)))
+                followed = np.zeros(len(words.code), np.int64)
+                followed[:-1] = words.text[1:] == words.text[:-1]
+                code = words.code
+                if common is not None:
+                    at = np.flatnonzero(followed)
+                    at = at[_places(common, code[at])[1]]
+                    code, followed, text = _pair(code[at], code[at + 1]), followed[at], words.text[at]
+                else:
+                    text = words.text
                 distinct, at = np.unique(code, return_inverse=True)
-                columns = np.append(distinct.view(np.int64), 0), np.append(np.bincount(at, minlength=len(distinct)), totals[0])
-                last = np.append(np.bincount(at, wanted, len(distinct)).astype(np.int64), totals[1])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(last)], ["word", "n", "n_target"])
+                n, wanted = (np.bincount(at, x, len(distinct)).astype(np.int64) for x in (followed, followed * target[i:j][text]))
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n), pa.array(wanted)], ["code", "n", "n_target"])
+
+    found = docs.mapInArrow(count, "code bigint, n bigint, n_target bigint")
+    return found.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+
 
-    found = docs.mapInArrow(count, "word bigint, n bigint, n_target bigint")
-    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+def _frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Codes that occur ``least`` times, in ascending order, and their counts."""
+    found = counted.where(F.col("n") >= least).toPandas()
+    codes = found["code"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], found[["n", "n_target"]].to_numpy(float)[order]
 
 
 def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "text", target: str = "target") -> DataFrame:
@@ -73,15 +92,14 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     split = Splitter(PUNCTUATION, fold_case=True)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    frequent = _counts(rows.limit(SAMPLE_TEXTS), split, None).where("word <> 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    common = np.sort(np.array([row["word"] for row in frequent.select("word").collect()], np.int64).view(np.uint64))
-    counted = pinned(_counts(rows, split, common))
-    vocabulary = counted.where(F.expr(f"word <> 0 AND (word & {VOCABULARY_SAMPLE - 1}) = 0")).count() * VOCABULARY_SAMPLE + 1
-    total = counted.where("word = 0").select("n", "n_target").first() or (0, 0)
-    known = counted.where(F.col("word").isin([int(w) for w in common.view(np.int64)])).toPandas().sort_values("word")
-    after = np.zeros((len(common), 2))
-    after[np.searchsorted(common, known["word"].to_numpy(np.int64).view(np.uint64))] = known[["n", "n_target"]].to_numpy()
-    buckets = max(12, -(-int(total[0]) // BUCKET_PAIRS))
+    counted = pinned(_counts(rows, split))
+    size_ = counted.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("pairs")).first()
+    base = PRIOR_WORDS / max(1, size_["words"])
+    buckets = max(12, -(-int(size_["pairs"]) // BUCKET_PAIRS))
+    least = max(2.0, COMMON_SHARE * size_["pairs"] / buckets)
+    common, after = _frequent(counted, least)
+    # The first word of a common pair is common, too.
+    pairs, together = _frequent(_counts(rows, split, common), least) if len(common) else (common, after)
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def deal(batches):
@@ -93,10 +111,18 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
                 number += 1
                 words = split(data, offsets)
                 at = np.flatnonzero(words.text[1:] == words.text[:-1])
-                first, second = words.code[at], words.code[at + 1]
-                place = np.minimum(np.searchsorted(common, first), max(0, len(common) - 1))
-                spread = common[place] == first if len(common) else np.zeros(len(first), bool)
-                bucket = (np.where(spread, mixed(first ^ mixed(second)), mixed(first)) % np.uint64(buckets)).astype(np.int64)
+                first, second, text_ = words.code[at], words.code[at + 1], words.text[at]
+                place, spread = _places(common, first)
+                where, known = _places(pairs, _pair(first, second))
+                # What the common words and pairs add to each text is known here.
+                wanted, sums = target_[i:j][text_].astype(float), np.zeros(j - i)
+                for taken, number_, total, prior, sign in ((spread, place, after, PRIOR_WORDS, -1), (known, where, together, base, 1)):
+                    n, n_target = total[number_[taken]].T
+                    _, same, often = np.unique(text_[taken] << 32 | number_[taken], return_inverse=True, return_counts=True)
+                    gain = np.log((n_target - wanted[taken] * often[same] + prior) / (n - often[same] + prior))
+                    sums += sign * np.bincount(text_[taken], gain, j - i)
+                at, first, second, place, spread = (x[~known] for x in (at, first, second, place, spread))
+                bucket = (np.where(spread, _pair(first, second), mixed(first)) % np.uint64(buckets)).astype(np.int64)
                 entry = np.empty(len(at), [("text", "<u4"), ("first", "<u4"), ("second", "<u4")])
                 # A common word is named by its number, any other by the upper half of its code.
                 entry["text"] = words.text[at] * 4 + target_[i:j][words.text[at]] * 2 + spread
@@ -107,7 +133,7 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
                 filled = np.flatnonzero(np.diff(edges))
                 entry = entry[order]
                 packed = [entry[edges[b] : edges[b + 1]].tobytes() for b in filled]
-                size = np.bincount(words.text, minlength=j - i).astype("<i8").tobytes()
+                size = np.concatenate((np.bincount(words.text, minlength=j - i), sums)).astype("<f8").tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([*filled.tolist(), number % buckets], pa.int64()),
@@ -138,16 +164,10 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
                 return np.bincount(at)[at].astype(float), np.bincount(at, wanted)[at], np.bincount(within)[within].astype(float)
 
             n, n_target, n_own = totals(first)
-            if len(common):
-                number_ = np.where(spread, entry["first"], 0)
-                n, n_target = np.where(spread, after[number_, 0], n), np.where(spread, after[number_, 1], n_target)
             pair, pair_target, pair_own = totals(mixed(first) ^ entry["second"])
-            # A spread word's occurrences in its own text lie in several buckets; those of the pair are left out.
-            n_own = np.where(spread, pair_own, n_own)
-            base = PRIOR_WORDS / vocabulary
-            background = (pair - pair_own + base) / (n - n_own + PRIOR_WORDS)
-            targeted = (pair_target - wanted * pair_own + base) / (n_target - wanted * n_own + PRIOR_WORDS)
-            gain = np.log(targeted / background)
+            gain = np.log((pair_target - wanted * pair_own + base) / (pair - pair_own + base))
+            # The counts of common first words are already in the block's own sums.
+            gain -= np.where(spread, 0, np.log((n_target - wanted * n_own + PRIOR_WORDS) / (n - n_own + PRIOR_WORDS)))
             edges = np.cumsum([0, *map(len, parts)])
             sums = [np.bincount(entry["text"][a:b] >> 2, gain[a:b], m).tobytes() for a, b, m in zip(edges, edges[1:], rows_["n"][~header])]
             rows_.loc[~header, "packed"] = pd.Series(sums, index=rows_.index[~header], dtype=object)
@@ -157,10 +177,11 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
         sums, size, ids = 0.0, None, None
         for packed, names in zip(table["packed"], table["ids"]):
             if len(names):
-                size, ids = np.frombuffer(packed.as_py(), "<i8"), names.values
+                (size, own), ids = np.frombuffer(packed.as_py(), "<f8").reshape(2, -1), names.values
+                sums = sums + own
             else:
                 sums = sums + np.frombuffer(packed.as_py(), "<f8")
-        return pa.table({key: ids, "n_words": size, "score": sums / np.maximum(size - 1, 1) + np.zeros(len(size))})
+        return pa.table({key: ids, "n_words": size.astype(np.int64), "score": sums / np.maximum(size - 1, 1) + np.zeros(len(size))})
 
     dealt = rows.mapInArrow(deal, f"bucket bigint, block bigint, n bigint, packed binary, ids array<{kind}>")
     scored = dealt.groupBy("bucket").applyInArrow(score, f"block bigint, packed binary, ids array<{kind}>")

@@ -1,5 +1,7 @@
 """Operators that compare texts, pages or whole tables, over small made-up rows."""
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -93,3 +95,21 @@ def test_texts_like_the_target_score_higher(spark):
     fresh = [scores[k] for k in range(200, 300)]
     assert min(fresh[1::2]) > max(fresh[::2])
     assert lm_scoring.cross_entropy_difference(docs.where(F.lit(False))).count() == 0
+
+
+def test_target_scores_match_brute_force_with_common_words_and_pairs(spark):
+    texts = [prose(k, 40) + (["of", "the", *prose(k + 500, 1)] * (k % 9) if k > 60 else []) for k in range(120)]
+    good = [k % 3 == 0 for k in range(120)]
+    pairs = [Counter(zip(t, t[1:])) for t in texts]
+    firsts = [Counter(t[:-1]) for t in texts]
+    base = 100 / len({w for t in texts for w in t})
+
+    def probability(k, pair, chosen):
+        others = [j for j in chosen if j != k]
+        return (sum(pairs[j][pair] for j in others) + base) / (sum(firsts[j][pair[0]] for j in others) + 100)
+
+    docs = spark.createDataFrame([(k, " ".join(t), g) for k, (t, g) in enumerate(zip(texts, good))], "doc_id long, text string, target boolean")
+    for row in lm_scoring.cross_entropy_difference(docs).collect():
+        k, target = row["doc_id"], [j for j in range(120) if good[j]]
+        gains = [n * np.log(probability(k, p, target) / probability(k, p, range(120))) for p, n in pairs[k].items()]
+        assert abs(row["score"] - sum(gains) / (len(texts[k]) - 1)) < 1e-9
