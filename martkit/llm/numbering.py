@@ -17,7 +17,8 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
     numbered apart and then shifted by the sizes of the blocks before them, so a group that holds
     most rows is still spread over many tasks. ``df`` is read twice and should be pinned.
     """
-    blocks = max(1, -(-df.count() // BLOCK_ROWS))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(partitions, -(-df.count() // BLOCK_ROWS))
     dealt = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     sizes = dealt.groupBy(*groups, "_block").agg(F.count("*").alias("_size"))
     before = W.partitionBy(*groups).orderBy("_block").rowsBetween(W.unboundedPreceding, -1)

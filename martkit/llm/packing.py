@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from martkit.llm.graph import pinned
 from martkit.llm.numbering import numbered
@@ -27,33 +28,40 @@ from martkit.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 #: Ends every document.
 END_OF_DOCUMENT = 0
+#: Strings that the vocabulary holds as one token besides its ranked ones.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How much each residual (tokens, documents, attention cost) counts in the norm.
 WEIGHTS = (1.0, 1e-4, 1e-4)
 #: How a text is cut into pieces for the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", most: int = SEQUENCE_TOKENS) -> DataFrame:
+def read_ranks(ranks_path: str) -> dict[bytes, int]:
+    """Byte-level tokens and their ranks, from a file with one of them a line."""
+    with open(ranks_path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+
+
+def token_pieces(
+    docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", most: int = SEQUENCE_TOKENS, id_type: str = "<u4"
+) -> DataFrame:
     """``(key, piece, start, length, ids)``: the tokens of every row in pieces of at most ``most``.
 
-    ``ranks_path`` is a file of byte-level tokens with their ranks, read where the job starts.
-    ``ids`` are little-endian unsigned 32-bit numbers, the last of a document being
-    ``END_OF_DOCUMENT``. Only the first piece of a longer document can be shorter than ``most``.
-    A NULL text counts as empty.
+    ``ids`` are packed numbers of ``id_type``, the last of a document being ``END_OF_DOCUMENT``.
+    Only the first piece of a longer document can be shorter than ``most``. A NULL text counts as
+    empty.
     """
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
     def cut(batches):
         import tiktoken
 
-        encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows: list[tuple[int, int, int, int, bytes]] = []
                 for row, value in enumerate(part.column(1)):
-                    ids = np.array([*encoding.encode_ordinary(value.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], id_type)
                     edges = [0, *range(len(ids) % most or most, len(ids) + 1, most)]
                     rows += [(row, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))] or [(row, 0, 0, len(ids), ids.tobytes())]
                 of, piece, start, length, ids = zip(*rows)
@@ -66,6 +74,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
     return docs.select(key, text).mapInArrow(cut, f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
 
 
+@F.arrow_udf(BinaryType())
+def widened(ids: pa.Array) -> pa.Array:
+    """Packed 16-bit numbers as packed 32-bit numbers."""
+    return pa.array([np.frombuffer(x.as_buffer(), "<u2").astype("<u4").tobytes() for x in ids], pa.binary())
+
+
 def pack_lengths(counts: dict[int, int], tokens: int, documents: int, attention: int) -> list[tuple[int, int, int, int, int]]:
     """Places for ``counts[length]`` pieces of every length, longest first.
 
@@ -129,11 +143,15 @@ def default_ranks_path() -> str:
 
 def packed_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """The pieces of ``docs`` with their tokens (``ids``, as in ``token_pieces``) and their places in sequences."""
+    ranks = read_ranks(ranks_path or default_ranks_path())
+    # Tokens are written twice on their way, in 16 bits each where the vocabulary fits in them.
+    narrow = max(*ranks.values(), *SPECIAL_TOKENS.values()) < 1 << 16
     # Keys may repeat or be missing, so each piece gets a number to find its tokens by.
-    pieces = pinned(token_pieces(docs, ranks_path or default_ranks_path()).withColumn("_piece", F.monotonically_increasing_id()))
+    pieces = pinned(token_pieces(docs, ranks, id_type="<u2" if narrow else "<u4").withColumn("_piece", F.monotonically_increasing_id()))
     # Only lengths and numbers are sorted and placed.
     places = pack_pieces(pinned(pieces.select("_piece", "length")), ["_piece"])
-    return pieces.join(places.drop("length"), "_piece").drop("_piece")
+    packed = pieces.join(places.drop("length"), "_piece").drop("_piece")
+    return packed.withColumn("ids", widened("ids")) if narrow else packed
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
