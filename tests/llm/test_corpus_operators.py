@@ -53,13 +53,23 @@ def test_near_copies_in_a_large_group_match_brute_force(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
 
 
-def test_shards_are_balanced_and_numbered(spark):
-    rows = [(k, "x" * (k % 97 + 1) if k % 3 else "a common text", None if k % 7 == 0 else "en", f"s{k % 5}") for k in range(3000)]
-    docs = spark.createDataFrame([*rows, (5000, None, None, None)], "doc_id long, text string, lang string, source string")
+def test_shards_are_balanced_and_keep_equal_texts_together(spark):
+    rows = [(k, f"{k % 900} " + "x" * (k % 97 + 1), None if k % 7 == 0 else "en", f"s{k % 5}") for k in range(3000)]
+    # Each common text has about half a shard's bytes.
+    rows += [(3000 + k, f"common text {k % 4} " * 3, "en", "s1") for k in range(1000)]
+    docs = spark.createDataFrame([*rows, (5000, None, None, None), (5000, "", None, None), (None, None, "de", None)], "doc_id long, text string, lang string, source string")
     placed = sharding.shard_documents(docs).toPandas()
     size = placed.groupby("shard")["size"].sum()
-    assert len(placed) == 3001 and len(size) == 8 and size.max() < 1.1 * size.min()
+    assert len(placed) == 4003 and len(size) == 8 and size.max() < 1.05 * size.min()
     assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in placed.groupby("shard"))
+    assert (placed.groupby("text_crc32")["shard"].nunique() == 1).all()
+
+
+def test_a_text_heavier_than_a_shard_is_dealt_over_several(spark):
+    rows = [(k, "a text that most rows repeat" if k % 3 else f"text {k}", "en", "web") for k in range(6000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    size = placed.groupby("shard")["size"].sum()
+    assert len(placed) == 6000 and size.max() < 1.05 * size.min()
 
 
 def test_decisions_follow_redirects(spark):
