@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 import logging
 
-from martkit.plans import audits, customers, forecast, order_exports, people, sales, shop
+from martkit.plans import anomalies, assortment, audits, behaviour, customers, forecast, identity, order_exports, people, sales, shop
 from martkit.session import build_session, output_root
 from martkit.sources.sinks import write_snapshot
 
 JOBS = {
     fn.__name__: fn
-    for module in (sales, shop, order_exports, people, customers, audits, forecast)
+    for module in (sales, shop, order_exports, people, customers, audits, forecast, assortment, behaviour, anomalies, identity)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__

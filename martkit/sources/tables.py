@@ -45,14 +45,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Read table ``name`` from ``root``.
 
     ``fmt="parquet"`` reads ``<root>/<name>.parquet`` (a file or a folder of parts).
-    ``fmt="csv"`` reads ``<root>/<name>.csv`` with a header line and the declared schema.
+    ``fmt="csv"`` reads ``<root>/<name>.csv`` with a header line and the declared schema. Texts may
+    hold line breaks, so each file is read by one task.
     """
     if fmt == "parquet":
         return spark.read.parquet(table_path(root, name))
     if fmt == "csv":
         from martkit.sources.csv import read_csv
 
-        return read_csv(spark, table_path(root, name, ".csv"), SCHEMAS[name], header=True)
+        return read_csv(spark, table_path(root, name, ".csv"), SCHEMAS[name], header=True, multi_line=True)
     raise ValueError(f"unsupported table format: {fmt}")
 
 

@@ -236,3 +236,25 @@ def test_csv_exports_give_the_same_marts(spark, folder, out_dir):
     assert_matches_sql(cu.contact_validation(spark, out_dir, fmt="csv"), cu.CONTACT_VALIDATION_SQL, path)
     assert_matches_sql(cu.user_payment_mart(spark, out_dir, fmt="csv"), cu.USER_PAYMENT_MART_SQL, path)
     assert_matches_sql(cu.user_activity_mart(spark, out_dir, fmt="csv"), cu.USER_ACTIVITY_MART_SQL, path)
+
+
+def test_csv_exports_keep_texts_with_line_breaks_whole(spark, out_dir):
+    """A line break in an e-mail or a payment method must not tear its row in two."""
+    from martkit.plans.loads import write_table_csv
+
+    day = dt.date(2024, 1, 2)
+    # Made-up accounts and payments.
+    tables = {
+        "users": ([(1, "ann@x.example\nbob@x.example", "+7 900 123-45-67", day, day), (2, 'quoted ", text\r\n', None, None, day)],
+                  "user_id long, email string, phone_number string, registration_date date, last_login_date date"),
+        "transactions": ([(1, 1, day, 5.0, "completed", "card\n", "USD")],
+                         "transaction_id long, user_id long, transaction_date date, amount double, status string, payment_method string, currency string"),
+        "user_activity": ([(2, dt.datetime(2024, 1, 2, 3), "mob\nile", 4.0)], "user_id long, timestamp timestamp, device_type string, session_duration double"),
+    }
+    for name, (rows, schema) in tables.items():
+        table = spark.createDataFrame(rows, schema)
+        write_table_csv(table, out_dir, name)
+        table.write.parquet(f"{out_dir}/{name}.parquet")
+    for job in (cu.contact_validation, cu.user_payment_mart, cu.user_activity_mart):
+        from_csv, from_parquet = job(spark, out_dir, fmt="csv").collect(), job(spark, out_dir).collect()
+        assert sorted(from_csv) == sorted(from_parquet) and [r["user_id"] for r in sorted(from_csv)] == [1, 2]
