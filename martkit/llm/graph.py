@@ -40,6 +40,10 @@ def selected(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
 
 
+#: Links that one task contracts by itself, as shuffling so few takes longer (about 32 bytes each).
+FEW_LINKS = 200_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns ``a`` and ``b``).
 
@@ -47,22 +51,30 @@ def components(links: DataFrame) -> DataFrame:
     links to NULL or to itself count for nothing.
     """
     live = pinned(links.select("a", "b").where("a <> b").distinct())
-    joined, round_ = live.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0), 0
-    while not live.isEmpty():
+    steps: list[DataFrame] = []
+    while size := live.count():
+        few = size <= FEW_LINKS
+
+        def held(df: DataFrame, few: bool = few) -> DataFrame:
+            """In one partition, where merging needs neither a shuffle nor a broadcast; or else pinned."""
+            return df.coalesce(1).hint("merge") if few else pinned(df)
 
-        def place(node: str, salt: int = round_) -> Column:
+        def place(node: str, salt: int = len(steps)) -> Column:
             """Stars mostly point to their smallest node, which even rounds put first; odd rounds break up chains."""
             return F.struct(F.xxhash64(F.lit(salt), F.col(node)) if salt % 2 else F.lit(0), F.col(node).alias("node"))
 
-        first = live.union(live.select("b", "a")).groupBy("a").agg(F.min(place("b")).alias("best"))
-        parents = pinned(first.select(F.col("a").alias("node"), F.least("best", place("a"))["node"].alias("root")))
+        live = live.coalesce(1) if few else live
+        both = live.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        first = both.groupBy("a").agg(F.min(place("b")).alias("best"))
+        parents = held(first.select(F.col("a").alias("node"), F.least("best", place("a"))["node"].alias("root")))
         moved = live.join(parents.toDF("a", "to_a"), "a").join(parents.toDF("b", "to_b"), "b")
         live = pinned(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct())
-        if round_ == 0:
-            joined = parents
-        else:
-            next_ = parents.toDF("root", "above")
-            joined = joined.join(next_, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
-        round_ += 1
+        steps.append(parents)
+    if not steps:
+        return live.toDF("node", "component")
+    # The last rounds are the smallest, so roots are traced from there back to the first nodes.
+    joined = steps.pop()
+    while steps:
+        joined = steps.pop().join(joined.toDF("root", "above"), "root", "left").select("node", F.coalesce("above", "root").alias("root"))
     smallest = joined.groupBy("root").agg(F.min("node").alias("component"))
     return pinned(joined.join(smallest, "root").select("node", "component"))

@@ -7,9 +7,9 @@ Jaccard similarity. A shingle stops as soon as it is later than every register o
 
 Texts that agree in a whole band of registers are candidates. Within a band's bucket each text is
 first compared with the bucket's smallest id, never with all others; components of confirmed
-links then show which buckets still hold unconnected texts. Those are compared pair by pair where
-they are few. Where they are many, they are joined on their rarest shingles, which misses no similar
-pair. A link is confirmed by the exact Jaccard similarity of the shingle sets.
+links then show which buckets still hold unconnected texts. Those are joined on their rarest
+shingles, which misses no similar pair among them, however large a bucket is. A link is confirmed by
+the exact Jaccard similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands and registers in each: texts of similarity 0.8 share a band with a probability of 0.9996.
 BANDS, ROWS = 20, 5
-#: Largest bucket whose unconnected texts are compared pair by pair.
-PAIRWISE = 32
 #: Counters for the frequency of shingles, which share them by hash.
 SLOTS = 1 << 20
 #: Texts with one shingle that a task compares with the smaller ones among them.
@@ -163,7 +161,7 @@ def _unconnected(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``members`` whose ``key`` still holds several classes, with ``class`` and the key's ``size``."""
     known = _classed(members, classes)
     sizes = known.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
-    return pinned(known.join(sizes.where("low <> high").drop("low", "high"), "key"))
+    return known.join(sizes.where("low <> high").drop("low", "high"), "key")
 
 
 def _rare_shingles(sets: DataFrame) -> DataFrame:
@@ -181,9 +179,9 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
-    counted = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(SLOTS, np.int64)
-    frequency[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
 
     def rarest(batches):
         for batch in batches:
@@ -221,7 +219,7 @@ def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
     links = pinned(links.union(_confirmed(sets, stars)))
 
     # The others are compared wherever they share a shingle. The larger texts of a common one are dealt into slices.
-    left = _unconnected(rare, components(links)).withColumn("slices", F.ceil(F.col("size") / SLICE))
+    left = pinned(_unconnected(rare, components(links))).withColumn("slices", F.ceil(F.col("size") / SLICE))
     entry = F.struct("n", "id", "place", "class")
     larger = left.select("key", F.pmod(F.xxhash64("id"), "slices").alias("slice"), entry.alias("x"))
     smaller = left.where("opens").select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"), entry.alias("y"))
@@ -257,17 +255,9 @@ def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     texts = rows.where("text IS NOT NULL").select("row", "text")
     links = pinned(_confirmed(_sets(texts, originals, _ends(stars)), stars))
     classes = components(links)
-    rest = _unconnected(members.select("key", "id"), classes)
-    few = rest.where(F.col("size") <= PAIRWISE).select("key", "id", "class")
-    pairs = few.toDF("key", "a", "ca").join(few.toDF("key", "b", "cb"), "key").where("a < b AND ca <> cb").select("a", "b").distinct()
-    pairs = pinned(pairs.join(stars, ["a", "b"], "left_anti"))
-    many = pinned(rest.where(F.col("size") > PAIRWISE).select("id").distinct())
-    if not pairs.isEmpty():
-        links = pinned(links.union(_confirmed(_sets(texts, originals, _ends(pairs)), pairs)))
-    if not many.isEmpty():
-        links = _joined(_sets(texts, originals, many), links)
-    if not (pairs.isEmpty() and many.isEmpty()):
-        classes = components(links)
+    rest = pinned(_unconnected(members.select("key", "id"), classes).select("id").distinct())
+    if not rest.isEmpty():
+        classes = components(_joined(_sets(texts, originals, rest), links))
 
     linked = pinned(originals.select("id", "digest", "first").join(classes.toDF("id", "class"), "id"))
     firsts = linked.groupBy("class").agg(F.min("first").alias("class_first"))
