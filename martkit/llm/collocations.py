@@ -28,9 +28,9 @@ PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Language of texts without one.
 UNKNOWN_LANGUAGE = "und"
 #: Suffixes that a task sorts at a time (about 100 bytes each).
-GROUP_SUFFIXES = 1 << 21
+GROUP_SUFFIXES = 1 << 20
 #: Bytes of text whose suffixes are counted together before they are sent.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 #: Tasks that rank the phrases of one language before the best are compared.
 RANKING_TASKS = 64
 
