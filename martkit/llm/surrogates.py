@@ -33,6 +33,9 @@ SYLLABLES = {
     "cyrillic": "ба бе би бо да де ди до ла ле ли ло ма ме ми мо".split(),
 }
 
+#: Most digits of a phone number behind its country's code.
+NATIONAL_DIGITS = 10
+
 _TITLES = MALE_TITLES + FEMALE_TITLES
 #: A title whose first letter is tested before anything else, as most positions of a text fail there.
 _TITLE = "(?=[" + "".join(sorted({t[0] for t in _TITLES})) + r"])(?<!\p{L})(?:" + "|".join(_TITLES) + r")\.? \p{Lu}"
@@ -60,7 +63,9 @@ def kind_of(entity: Column) -> Column:
 def _identity(kind: Column, entity: Column) -> Column:
     digits = F.regexp_replace(entity, "[^0-9]", "")
     return (
-        F.when(kind.isin("phone", "card"), digits)
+        # A phone number is the same with and without its country's code.
+        F.when(kind == "phone", F.regexp_extract(digits, f"[0-9]{{1,{NATIONAL_DIGITS}}}$", 0))
+        .when(kind == "card", digits)
         .when(kind == "name", F.regexp_extract(entity, r"(\p{L}+)$", 1))
         .when(kind == "ip", entity)
         .otherwise(F.lower(entity))
@@ -100,14 +105,18 @@ def _drawn(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
 
 
 def _rendered(kind: Column, entity: Column, drawn: Column) -> Column:
-    """``drawn`` in the format of ``entity``."""
-    laid = F.array_join(
-        F.transform(
-            F.split(entity, ""),
-            lambda c, i: F.when(c.rlike("[0-9]"), drawn.substr(F.length(F.regexp_replace(entity.substr(F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c),
-        ),
-        "",
-    )
+    """``drawn`` in the format of ``entity``; digits before those that ``drawn`` replaces stay."""
+
+    def digits(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, "[^0-9]", ""))
+
+    code = digits(entity) - F.length(drawn)
+
+    def place(c: Column, i: Column) -> Column:
+        at = digits(entity.substr(F.lit(1), i + 1)) - code
+        return F.when(c.rlike("[0-9]") & (at > 0), drawn.substr(at, F.lit(1))).otherwise(c)
+
+    laid = F.array_join(F.transform(F.split(entity, ""), place), "")
     title, given = F.regexp_extract(entity, r"^(\S+) ", 1), F.regexp_extract(entity, r"^\S+ (\p{L}+) \p{L}+$", 1)
     gender = F.when(F.regexp_replace(title, r"\.", "").isin(*MALE_TITLES), "male").otherwise("female")
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
