@@ -67,10 +67,12 @@ def test_previous_purchase_window_is_keyed_by_user(spark, sf001):
     assert "Window" in plan and "hashpartitioning(user_id" in plan
 
 
-# Jobs that number rows or order purchases; every other job runs without a window.
+# Jobs that number or rank rows, or look along a customer's or seller's days; every other job runs without a window.
 WINDOWED = {
     "orders_by_date_desc", "orders_by_date_then_product", "orders_by_item_price",
     "orders_by_line_value", "orders_by_quantity_then_name", "previous_purchase_gap",
+    "customer_product_recommendations", "customer_rfm_scores", "payment_session_attribution", "product_abc_classes",
+    "product_companions", "repurchase_survival", "seller_revenue_anomalies",
 }
 
 
