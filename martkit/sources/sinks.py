@@ -41,20 +41,19 @@ def write_snapshot(
     return path
 
 
+def subfolders(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Paths of the folders in ``target`` whose names start with ``prefix``, sorted by name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()] if fs.exists(path) else []
+    return [str(p.toString()) for p in sorted(found, key=lambda p: p.getName()) if p.getName().startswith(prefix)]
+
+
 def committed_runs(spark: SparkSession, target: str) -> list[str]:
     """Paths of the committed runs of ``target``, oldest first."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    runs = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(RUN_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                runs.append(status.getPath().toString())
-    return sorted(runs, key=lambda p: p.rsplit("/", 1)[-1])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [run for run in subfolders(spark, target, RUN_PREFIX) if fs.exists(path(run, "_SUCCESS"))]
 
 
 def read_current(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:

@@ -4,14 +4,14 @@ Every job reads its source folder as a Structured Streaming file source with the
 schema, keeps its running state in Spark's state store under ``checkpoint`` (so a restart
 resumes exactly where the last committed batch ended), and writes to ``target``:
 
-* keyed totals go through ``changelog.append_changes`` (one committed attempt per batch id),
-  and ``read_upserted`` gives the current table;
+* keyed totals are merged into a snapshot for each batch (``snapshots.write_batch``), and
+  ``snapshots.read_latest`` gives the current table;
 * row-level ingestion uses the file sink, whose commit log makes each file land once.
 
 ``trigger="available"`` processes everything that has arrived and stops (a scheduled
 catch-up run). With a processing-time interval such as ``"1 minute"`` the query keeps running:
 the job waits until the files already present are processed and returns the table as committed
-so far; read it again later (``changelog.read_upserted`` or the Parquet target) for newer state.
+so far; read it again later (``snapshots.read_latest`` or the Parquet target) for newer state.
 """
 
 from __future__ import annotations
@@ -38,10 +38,7 @@ from martkit.plans.customers import (
 )
 from martkit.sources.csv import READ_NULL_VALUE, TIMESTAMP_FORMAT
 from martkit.sources.tables import SCHEMAS, read_table
-from martkit.streaming.changelog import BUCKET, append_changes, bucket_of, compact, read_rows, read_upserted
-
-# Every this many batches the change log is compacted into a new base.
-COMPACT_EVERY = 50
+from martkit.streaming.snapshots import read_latest, replace_rows, write_batch
 
 
 def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -67,23 +64,19 @@ def _upsert_stream(
     checkpoint: str,
     trigger: str,
     keys: list[str],
-    columns: list[str],
     finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
+) -> DataFrame:
+    """Run a streaming aggregation whose changed rows replace the earlier ones with the same ``keys``."""
+
     def sink(changes: DataFrame, batch_id: int) -> None:
-        append_changes(finish(changes) if finish else changes, batch_id, target)
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            compact(changes.sparkSession, target, keys, columns)
+        write_batch(finish(changes) if finish else changes, batch_id, target, replace_rows(keys))
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return _run(writer, trigger)
+    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink), trigger)
+    return read_latest(totals.sparkSession, target)
 
 
 # --- Daily pieces -------------------------------------------------------------------------------
 
-DAILY_UNITS_COLUMNS = ["date", "total_units_sold", "sale_rows"]
-
-
 def stream_daily_units(
     spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -92,15 +85,11 @@ def stream_daily_units(
     totals = sales.groupBy("date").agg(
         F.sum("num_pieces_sold").alias("total_units_sold"), F.count(F.lit(1)).alias("sale_rows")
     )
-    _upsert_stream(totals, target, checkpoint, trigger, ["date"], DAILY_UNITS_COLUMNS)
-    return read_upserted(spark, target, ["date"], DAILY_UNITS_COLUMNS)
+    return _upsert_stream(totals, target, checkpoint, trigger, ["date"])
 
 
 # --- Seller daily revenue ------------------------------------------------------------------------
 
-SELLER_DAY_COLUMNS = ["seller_id", "date", "daily_revenue", "pieces", "sale_rows"]
-
-
 def stream_seller_daily_revenue(
     spark: SparkSession,
     source: str,
@@ -130,8 +119,7 @@ def stream_seller_daily_revenue(
     def finish(changes: DataFrame) -> DataFrame:
         return changes.select("seller_id", "date", F.col("revenue").cast("double").alias("daily_revenue"), "pieces", "sale_rows")
 
-    _upsert_stream(totals, target, checkpoint, trigger, ["seller_id", "date"], SELLER_DAY_COLUMNS, finish)
-    return read_upserted(spark, target, ["seller_id", "date"], SELLER_DAY_COLUMNS)
+    return _upsert_stream(totals, target, checkpoint, trigger, ["seller_id", "date"], finish)
 
 
 # --- Payment totals ----------------------------------------------------------------------------
@@ -150,58 +138,35 @@ def stream_payment_totals(
     def finish(changes: DataFrame) -> DataFrame:
         return changes.withColumn("total_amount", F.col("total_amount").cast("double")).select(*PAYMENT_COLUMNS)
 
-    _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], PAYMENT_COLUMNS, finish)
-    return read_upserted(spark, target, ["user_id"], PAYMENT_COLUMNS)
+    return _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], finish)
 
 
 # --- Session metrics ---------------------------------------------------------------------------
 
-SESSION_COLUMNS = ["user_id", "total_sessions", "avg_session_duration", "unique_devices"]
 SESSION_KEYS = ["user_id", "timestamp", "device_type"]
 
 
 def stream_session_metrics(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    trigger: str = "available",
-    files_per_batch: int | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain per-user session metrics from arriving activity files, deduplicating across files.
 
-    ``buckets`` (default: the session's shuffle partitions, at least 64) sets how finely the
-    session log is split by user, and so how little of it each batch re-reads.
-
-    The state store keeps the longest duration per (user, time, device). Each batch appends the
-    sessions it changed to ``<target>/sessions`` (bucketed by user), then recomputes the metrics
-    of the users it touched from the buckets holding them and appends those to ``<target>/users``.
+    ``<target>/sessions`` keeps each session once, with the longest duration logged for it.
+    ``<target>/users`` holds the metrics of every batch's sessions so far.
     """
-    buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The same normalisation and longest-duration rule as the batch job, kept in the state store.
-    longest = deduplicated_sessions(_source(spark, source, "user_activity", files_per_batch))
-    sessions_log, users_log = f"{target.rstrip('/')}/sessions", f"{target.rstrip('/')}/users"
+    sessions, users = f"{target.rstrip('/')}/sessions", f"{target.rstrip('/')}/users"
 
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
-        append_changes(changes, batch_id, sessions_log, bucket_keys=["user_id"], buckets=buckets)
-        touched = changes.select("user_id").distinct()
-        # At most ``buckets`` values: the folders of the session log that can hold touched users.
-        touched_buckets = [r[0] for r in touched.select(bucket_of(["user_id"], buckets)).distinct().collect()]
-        rows = read_rows(spark, sessions_log, [*SESSION_KEYS, "session_duration"])
-        current = rows.where(F.col(BUCKET).isin(touched_buckets)).join(touched, "user_id", "left_semi")
-        # Durations only grow, so the longest row seen for a session is its current value.
-        latest = current.groupBy(*SESSION_KEYS).agg(F.max("session_duration").alias("session_duration"))
-        append_changes(session_metrics_of(latest), batch_id, users_log)
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            compact(spark, sessions_log, SESSION_KEYS, [*SESSION_KEYS, "session_duration"], ["user_id"], buckets)
-            compact(spark, users_log, ["user_id"], SESSION_COLUMNS)
-        changes.unpersist()
-
-    writer = longest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    _run(writer, trigger)
-    return read_upserted(spark, users_log, ["user_id"], SESSION_COLUMNS)
+    def longest(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+        return earlier.unionByName(changed).groupBy(*SESSION_KEYS).agg(F.max("session_duration").alias("session_duration"))
+
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        # The same normalisation and longest-duration rule as the batch job.
+        kept = write_batch(deduplicated_sessions(arrived), batch_id, sessions, longest)
+        write_batch(session_metrics_of(kept), batch_id, users)
+
+    activity = _source(spark, source, "user_activity", files_per_batch)
+    _run(activity.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink), trigger)
+    return read_latest(spark, users)
 
 
 # --- Order ingestion ---------------------------------------------------------------------------
@@ -269,9 +234,6 @@ def stream_hourly_activity_watermarked(
 
 # --- Purchase cadence and the activity mart ----------------------------------------------------
 
-CADENCE_COLUMNS = ["user_id", "total_transactions", "avg_transaction_amount", "avg_days_between_purchases"]
-
-
 def stream_purchase_cadence(
     spark: SparkSession, source: str, target: str, checkpoint: str, trigger: str = "available", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -281,8 +243,7 @@ def stream_purchase_cadence(
     gap telescopes to (last - first) / (n - 1), so no per-purchase history is kept.
     """
     totals = cadence_totals(_source(spark, source, "transactions", files_per_batch))
-    _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], CADENCE_COLUMNS, cadence_metrics)
-    return read_upserted(spark, target, ["user_id"], CADENCE_COLUMNS)
+    return _upsert_stream(totals, target, checkpoint, trigger, ["user_id"], cadence_metrics)
 
 
 def stream_user_activity_mart(

@@ -5,7 +5,7 @@ import os
 import time
 
 from martkit.streaming import jobs
-from martkit.streaming.changelog import append_changes, committed_attempts, read_upserted
+from martkit.streaming.snapshots import read_latest, replace_rows, write_batch
 
 SALES = "order_id bigint, product_id bigint, seller_id bigint, date date, num_pieces_sold int, bill_raw_text string"
 ACT = "user_id bigint, timestamp timestamp, device_type string, session_duration double"
@@ -40,13 +40,27 @@ def test_session_metrics_dedupe_across_files(spark, out_dir):
     assert got == {1: 2, 2: 1}
 
 
-def test_replayed_batch_is_written_once(spark, out_dir):
-    df = spark.createDataFrame([(1, 5)], "k bigint, v bigint")
-    assert append_changes(df, 0, out_dir)
-    assert not append_changes(df, 0, out_dir)
-    assert list(committed_attempts(spark, out_dir)) == [0]
-    append_changes(spark.createDataFrame([(1, 7), (2, 1)], "k bigint, v bigint"), 1, out_dir)
-    assert sorted(tuple(r) for r in read_upserted(spark, out_dir, ["k"], ["k", "v"]).collect()) == [(1, 7), (2, 1)]
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_repeated_batch_gives_the_same_table(spark, out_dir):
+    schema = "k bigint, v bigint"
+    merge = replace_rows(["k"])
+    first = spark.createDataFrame([(1, 5), (None, 2)], schema)
+    for _ in range(2):
+        write_batch(first, 0, out_dir, merge)
+    assert _rows(read_latest(spark, out_dir)) == [(1, 5), (None, 2)]
+    second = spark.createDataFrame([(1, 7), (2, 1), (None, None)], schema)
+    for _ in range(2):
+        write_batch(second, 1, out_dir, merge)
+        assert _rows(read_latest(spark, out_dir)) == [(1, 7), (2, 1), (None, None)]
+
+
+def test_batch_stopped_half_way_is_not_read(spark, out_dir):
+    write_batch(spark.createDataFrame([(1, 5)], "k bigint, v bigint"), 0, out_dir, replace_rows(["k"]))
+    os.makedirs(os.path.join(out_dir, "batch=000000000001", "run=stopped"))
+    assert _rows(read_latest(spark, out_dir)) == [(1, 5)]
 
 
 def test_orders_ingest_takes_each_file_once(spark, out_dir):
@@ -94,27 +108,13 @@ def test_salted_dimension_join_matches_plain_join(spark):
     assert left.count() == 301
 
 
-def test_compacted_log_reads_the_same(spark, out_dir):
-    from martkit.streaming.changelog import compact
-
-    schema = "k bigint, v bigint"
-    append_changes(spark.createDataFrame([(1, 1), (2, 2)], schema), 0, out_dir)
-    append_changes(spark.createDataFrame([(1, 5)], schema), 1, out_dir)
-    before = sorted(tuple(r) for r in read_upserted(spark, out_dir, ["k"], ["k", "v"]).collect())
-    compact(spark, out_dir, ["k"], ["k", "v"])
-    append_changes(spark.createDataFrame([(2, 9), (3, 3)], schema), 2, out_dir)
-    after = sorted(tuple(r) for r in read_upserted(spark, out_dir, ["k"], ["k", "v"]).collect())
-    assert before == [(1, 5), (2, 2)] and after == [(1, 5), (2, 9), (3, 3)]
-
-
-def test_session_stream_survives_compaction(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+def test_session_stream_keeps_the_longest_over_many_batches(spark, out_dir):
     src, tgt, cp = (os.path.join(out_dir, p) for p in ("src", "tgt", "cp"))
     t = dt.datetime(2024, 1, 1, 10)
     for rows in ([(1, t, "mobile", 10.0)], [(1, t, "Mobile", 30.0), (2, t, "tablet", 1.0)], [(1, t, "MOBILE ", 20.0)]):
         _drop(spark, rows, ACT, src)
         time.sleep(0.2)
-    got = {r.user_id: (r.total_sessions, r.avg_session_duration) for r in jobs.stream_session_metrics(spark, src, tgt, cp).collect()}
+    got = {r.user_id: (r.total_sessions, r.avg_session_duration) for r in jobs.stream_session_metrics(spark, src, tgt, cp, files_per_batch=1).collect()}
     assert got == {1: (1, 30.0), 2: (1, 1.0)}
 
 
