@@ -90,6 +90,42 @@ def test_decisions_follow_redirects(spark):
     assert judged[1] == judged[6] == "allow" and judged[2] == "block"
 
 
+def test_each_link_of_a_page_counts_in_every_spelling(spark):
+    refresh = '<link rel="canonical" href="{}"><meta http-equiv="refresh" content="0; url={}">'
+    targets = ["http://b.com/de/9", "//b.com/de/9", "/de/9", "9", "./x/../9", "?a=1&amp;b=2", "#top", "mailto:someone"]
+    pages = [(i, f"http://{'b.com/de' if i > 1 else 'a.net'}/p{i}", refresh.format(f"/p{i}", t)) for i, t in enumerate(targets)]
+    frame = spark.createDataFrame([*pages, (100, "http://b.com/de/9", None)], "page_id long, url string, html string")
+    judged = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(frame, (("b.com/de/9", "block"),)).collect()}
+    # The third target leads to /de/9 of the page's own host.
+    assert judged == {0: "block", 1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow", 100: "block"}
+
+
+def test_rules_as_a_table_and_as_pairs_agree_with_trying_each(spark):
+    rng = np.random.default_rng(3)
+
+    def some(parts: list[str], low: int, high: int, between: str) -> str:
+        return between.join(rng.choice(parts, rng.integers(low, high)).tolist())
+
+    rules = sorted({(some(["a", "b", "com"], 1, 4, ".") + "/" + some(["x", "y", "xy"], 0, 3, "/"), "block") for _ in range(60)})
+    rules += [(rule, "allow") for rule, _ in rules[::3]]
+    urls = [f"http://{some(['a', 'b', 'com'], 1, 5, '.')}/{some(['x', 'y', 'xy', 'xyz'], 0, 5, '/')}" for _ in range(200)] + ["", "a/x", "http://", "http://com"]
+    frame = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+
+    def tried(url: str) -> tuple | None:
+        host, slash, rest = url.partition("://")[2].partition("/")
+        fitting = []
+        for rule, verdict in rules:
+            name, _, start = rule.partition("/")
+            if (host == name or host.endswith("." + name)) and (slash + rest).startswith("/" + start):
+                fitting.append((len(rule), verdict == "allow", rule, verdict))
+        return max(fitting)[2:] if fitting else None
+
+    expected = {i: found for i, url in enumerate(urls) if (found := tried(url))}
+    for given in (rules, spark.createDataFrame(rules, "rule string, verdict string")):
+        judged = url_filter.filter_urls(frame, given).where("rule IS NOT NULL").collect()
+        assert {r["page_id"]: (r["rule"], r["verdict"]) for r in judged} == expected
+
+
 def test_texts_like_the_target_score_higher(spark):
     def text(k: int) -> str:
         rng, step = np.random.default_rng(k), 1 if k % 2 else 7
