@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Detected are e-mail addresses, phone, card and account numbers, IPv4 addresses, access tokens and
-names after a title. Each has an identity (a phone number's digits, an address in lower case, a
+Detected are e-mail addresses, phone, card, bank account and social security numbers, IPv4
+addresses, access tokens and keys, and names after a title. Each has an identity (a phone number's digits, an address in lower case, a
 surname), and a keyed hash of the identity gives its surrogate. One person or account therefore
 has one surrogate in all documents and spellings. Surrogates that two identities share, or that
 are themselves someone's identity, are drawn again until all are distinct.
@@ -42,6 +42,9 @@ _TITLE = "(?=[" + "".join(sorted({t[0] for t in _TITLES})) + r"])(?<!\p{L})(?:"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]{0,62}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "token": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?[0-9]{4}){2,6}(?: ?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{1,4}){0,2}(?![0-9A-Za-z])",
+    "key": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
+    "social": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{8,15}(?![0-9A-Za-z])",
@@ -65,9 +68,10 @@ def _identity(kind: Column, entity: Column) -> Column:
     return (
         # A phone number is the same with and without its country's code.
         F.when(kind == "phone", F.regexp_extract(digits, f"[0-9]{{1,{NATIONAL_DIGITS}}}$", 0))
-        .when(kind == "card", digits)
+        .when(kind.isin("card", "social"), digits)
+        .when(kind == "account", F.replace(entity, F.lit(" "), F.lit("")))
         .when(kind == "name", F.regexp_extract(entity, r"(\p{L}+)$", 1))
-        .when(kind == "ip", entity)
+        .when(kind.isin("ip", "key"), entity)
         .otherwise(F.lower(entity))
     )
 
@@ -79,6 +83,17 @@ def _check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _account(country: Column, body: Column) -> Column:
+    """An account number whose two check digits are right: as a number, it leaves 1 when divided by 97."""
+
+    def digit(rest: Column, c: Column) -> Column:
+        value = F.conv(c, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rest = F.aggregate(F.split(F.concat(body, country, F.lit("00")), ""), F.lit(0), digit)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+
 def _drawn(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
     """The surrogate of an identity at some attempt."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string")), 256)
@@ -91,12 +106,22 @@ def _drawn(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
 
     def surname(script: str) -> Column:
         table = F.array(*map(F.lit, SYLLABLES[script]))
-        parts = [F.get(table, F.conv(F.substring(seed, i, 1), 16, 10).cast("int")) for i in range(1, 7)]
-        return F.initcap(F.concat(*parts))
+        parts = [F.get(table, F.conv(F.substring(seed, i, 1), 16, 10).cast("int")) for i in range(1, 13)]
+        # Names that keep clashing get longer, so that there are always enough.
+        return F.initcap(F.concat(*parts[:6], F.when(attempt > 2, F.concat(*parts[6:])).otherwise("")))
+
+    def alike(c: Column, i: Column) -> Column:
+        letter = F.translate(seed.substr(i + 1, F.lit(1)), "0123456789abcdef", "ABCDEFGHIJKLMNOP")
+        return F.when(c.rlike("[0-9]"), digits.substr(i + 1, F.lit(1))).when(c.rlike("[A-Z]"), letter).otherwise(F.lower(letter))
+
+    # The first four characters of keys and account numbers name their kind, or the country and check digits.
+    code = F.array_join(F.transform(F.split(F.substring(identity, 5, 60), ""), alike), "")
 
     return (
         F.when(kind == "card", F.when(valid, F.concat(body, _check_digit(body))).otherwise(number))
-        .when(kind == "phone", number)
+        .when(kind.isin("phone", "social"), number)
+        .when(kind == "key", F.concat(F.substring(identity, 1, 4), code))
+        .when(kind == "account", _account(F.substring(identity, 1, 2), code))
         .when(kind == "ip", F.concat_ws(".", *octet))
         .when(kind == "email", F.concat(F.translate(F.substring(seed, 1, 14), "0123456789", "ghijklmnop"), F.lit("@example.com")))
         .when(kind == "name", F.when(identity.rlike(r"^\p{IsCyrillic}"), surname("cyrillic")).otherwise(surname("latin")))
@@ -107,23 +132,26 @@ def _drawn(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
 def _rendered(kind: Column, entity: Column, drawn: Column) -> Column:
     """``drawn`` in the format of ``entity``; digits before those that ``drawn`` replaces stay."""
 
-    def digits(text: Column) -> Column:
-        return F.length(F.regexp_replace(text, "[^0-9]", ""))
+    def laid(replaced: str) -> Column:
+        def count(text: Column) -> Column:
+            return F.length(F.regexp_replace(text, f"[^{replaced}]", ""))
+
+        code = count(entity) - F.length(drawn)
 
-    code = digits(entity) - F.length(drawn)
+        def place(c: Column, i: Column) -> Column:
+            at = count(entity.substr(F.lit(1), i + 1)) - code
+            return F.when(c.rlike(f"[{replaced}]") & (at > 0), drawn.substr(at, F.lit(1))).otherwise(c)
 
-    def place(c: Column, i: Column) -> Column:
-        at = digits(entity.substr(F.lit(1), i + 1)) - code
-        return F.when(c.rlike("[0-9]") & (at > 0), drawn.substr(at, F.lit(1))).otherwise(c)
+        return F.array_join(F.transform(F.split(entity, ""), place), "")
 
-    laid = F.array_join(F.transform(F.split(entity, ""), place), "")
     title, given = F.regexp_extract(entity, r"^(\S+) ", 1), F.regexp_extract(entity, r"^\S+ (\p{L}+) \p{L}+$", 1)
     gender = F.when(F.regexp_replace(title, r"\.", "").isin(*MALE_TITLES), "male").otherwise("female")
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     names = F.coalesce(*(F.when((script == s) & (gender == g), F.array(*map(F.lit, names))) for (s, g), names in GIVEN_NAMES.items()))
     first = F.when(given != "", F.get(names, F.pmod(F.xxhash64(drawn, given), F.size(names)).cast("int")))
     return (
-        F.when(kind.isin("phone", "card"), laid)
+        F.when(kind.isin("phone", "card", "social"), laid("0-9"))
+        .when(kind == "account", laid("0-9A-Z"))
         .when(kind == "name", F.concat_ws(" ", title, first, drawn))
         .when((kind == "token") & entity.rlike("[A-F]"), F.upper(drawn))
         .otherwise(drawn)
