@@ -42,9 +42,9 @@ _TITLE = "(?=[" + "".join(sorted({t[0] for t in _TITLES})) + r"])(?<!\p{L})(?:"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]{0,62}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "token": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
-    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?[0-9]{4}){2,6}(?: ?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{1,4}){0,2}(?![0-9A-Za-z])",
-    "key": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
-    "social": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
+    "account": r"(?=[A-Z]{2}[0-9]{2})(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?[0-9]{4}){2,6}(?: ?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{1,4}){0,2}(?![0-9A-Za-z])",
+    "key": r"(?=AKIA|gh)(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
+    "social": r"(?=[0-9]{3}-[0-9]{2}-)(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{8,15}(?![0-9A-Za-z])",
