@@ -24,9 +24,8 @@ from martkit.llm.graph import pinned
 from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks
 from martkit.sources.tables import read_table
 
-#: Most labelled rows that the models are fitted on, and the longest text among them in bytes.
+#: Most labelled rows that the models are fitted on.
 MAX_TRAINING_ROWS = 16_000
-MAX_TRAINING_BYTES = 16_384
 #: Taken off every count; what it frees goes to the lower order. Expressions in no more texts than that are rare.
 DISCOUNT = 4.0
 #: Lengths in words of the passages that are compared.
@@ -206,8 +205,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAIN
     """
     usable = labels.where(F.col("toxic").isNotNull() & (_fold(F.col("doc_id")) != 0)).select("doc_id", "toxic")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(limit)
-    texts = docs.where(F.octet_length("text") <= MAX_TRAINING_BYTES).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic", (_fold(F.col("doc_id")) == 4).alias("calibrates"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", (_fold(F.col("doc_id")) == 4).alias("calibrates"))
 
 
 def remove_toxic(docs: DataFrame, examples: DataFrame, text: str = "text") -> DataFrame:
