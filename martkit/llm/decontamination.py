@@ -4,30 +4,32 @@ The items' words form one automaton that recognises every run of words occurring
 Each document is streamed through it once; the automaton's state gives the longest run that ends
 at each word. Runs of at least ``window`` words, and whole items shorter than that, are hits.
 
-The automaton travels to the tasks with the code, so documents are never shuffled. A benchmark
-of more than ``BLOCK_WORDS`` words is searched in several automata, one at a time, which bounds
-a task's memory; more than ``MAX_BENCHMARK_WORDS`` words are refused.
+The automaton travels to the tasks with the code, so documents are never shuffled. Of a benchmark
+with more than ``BLOCK_WORDS`` words, the tasks get a sorted index of its windows instead. It names
+the few items that share a window with a block of texts, and only those form an automaton. More
+than ``PART_WORDS`` words are searched in several passes over the documents, each adding its hits.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.graph import unused_name
-from martkit.llm.words import PUNCTUATION, Splitter, blocks
+from martkit.llm.graph import pinned, unused_name
+from martkit.llm.words import PUNCTUATION, Splitter, Words, blocks
 from martkit.sources.tables import read_table
 
 #: Consecutive words of an item that count as a leak.
 WINDOW = 10
 #: Words of test items in one automaton.
 BLOCK_WORDS = 200_000
-#: Largest benchmark, in words, that is sent to the tasks (8 bytes a word).
-MAX_BENCHMARK_WORDS = 20_000_000
+#: Words of test items that are sent to the tasks at a time (20 bytes each).
+PART_WORDS = 10_000_000
 #: Largest share of a document that leaked passages may cover before the whole document goes.
 MAX_COVERAGE = 0.5
 
@@ -133,58 +135,137 @@ class ItemAutomaton:
             names |= self.items[holder]
 
 
-def _search_all(texts: pa.Array, split: Splitter, automata) -> pa.Array:
-    spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    names: dict[int, set[str]] = defaultdict(set)
-    totals, places = np.zeros(len(texts), np.int64), {}
-    for automaton in automata:
-        for i, j, data, offsets in blocks(texts):
-            words = split(data, offsets)
-            opening = np.searchsorted(words.text, np.arange(j - i + 1))
-            totals[i:j] = np.diff(opening)
-            number = np.minimum(np.searchsorted(automaton.vocabulary, words.code), automaton.width - 1)
-            known = automaton.vocabulary[number] == words.code
-            # Only unbroken stretches of the items' own words can hold a hit.
-            breaks = np.concatenate(([True], ~known[1:] | ~known[:-1] | (words.text[1:] != words.text[:-1]), [True]))
-            edges = np.flatnonzero(breaks) if len(known) else np.empty(0, np.int64)
-            for a, b in zip(edges[:-1], edges[1:]):
-                if b - a >= automaton.shortest and known[a]:
-                    text = int(words.text[a])
-                    before = len(spans[i + text])
-                    automaton.search(number[a:b].tolist(), spans[i + text], names[i + text], int(a - opening[text]))
-                    for first, end in spans[i + text][before:]:
-                        places[i + text, first] = int(words.start[opening[text] + first] - offsets[text])
-                        places[i + text, -end] = int(words.end[opening[text] + end - 1] - offsets[text])
+class BenchmarkPart:
+    """Test items, cut into runs of words, and the automata that find them in texts."""
+
+    def __init__(self, runs: list[tuple[str, np.ndarray]], window: int) -> None:
+        self.window, self.limit = window, BLOCK_WORDS
+        self.names = [name for name, _ in runs]
+        self.edges = np.cumsum([0, *(len(codes) for _, codes in runs)])
+        self.codes = np.concatenate([np.empty(0, np.uint64), *(codes for _, codes in runs)])
+        self.whole = ItemAutomaton(runs, window) if 0 < len(self.codes) <= self.limit else None
+        self.index = {} if self.whole else self._windows()
+
+    def _windows(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By length in words: the codes of all windows in ascending order, and the runs that hold them."""
+        size = np.diff(self.edges)
+        words = Words(np.repeat(np.arange(len(size), dtype=np.int32), size), self.codes, self.codes, self.codes)
+        length, index = np.minimum(size, self.window), {}
+        for n in np.unique(length).tolist():
+            codes, full = words.ngrams(n)
+            at = np.flatnonzero(full & (length[words.text] == n))
+            at = at[np.argsort(codes[at])]
+            index[n] = codes[at], words.text[at]
+        return index
+
+    def automata(self, words: Words) -> Iterator[ItemAutomaton]:
+        """Automata that hold at least every run with a window among ``words``."""
+        if self.whole:
+            yield self.whole
+            return
+        shared = np.zeros(len(self.names), bool)
+        for n, (codes, run) in self.index.items():
+            grams, full = words.ngrams(n)
+            grams = np.unique(grams[full])
+            first = np.searchsorted(codes, grams)
+            often = np.searchsorted(codes, grams, "right") - first
+            shared[run[np.repeat(first - np.cumsum(often) + often, often) + np.arange(often.sum())]] = True
+        held: list[tuple[str, np.ndarray]] = []
+        total = 0
+        for k in np.flatnonzero(shared).tolist():
+            codes = self.codes[self.edges[k] : self.edges[k + 1]]
+            if held and total + len(codes) > self.limit:
+                yield ItemAutomaton(held, self.window)
+                held, total = [], 0
+            held.append((self.names[k], codes))
+            total += len(codes)
+        if held:
+            yield ItemAutomaton(held, self.window)
+
+
+def _benchmark_parts(items: DataFrame, split: Splitter, window: int) -> Iterator[BenchmarkPart]:
+    """The items (name and text) in parts of about ``PART_WORDS`` words; a single empty part if there are none.
+
+    Long items are cut into runs that overlap by less than a window, so no window is lost or made up.
+    """
+    runs: list[tuple[str, np.ndarray]] = []
+    total = parts = 0
+    for name, text in items.toLocalIterator():
+        codes = np.concatenate([split(data, offsets).code for *_, data, offsets in blocks(pa.array([text], pa.string()))])
+        for at in range(0, max(len(codes) - window, 0) + 1 if len(codes) else 0, BLOCK_WORDS):
+            run = codes[at : at + BLOCK_WORDS + window - 1]
+            if runs and total + len(run) > PART_WORDS:
+                yield BenchmarkPart(runs, window)
+                runs, total, parts = [], 0, parts + 1
+            runs.append((name, run))
+            total += len(run)
+    if runs or not parts:
+        yield BenchmarkPart(runs, window)
+
+
+def _search_words(automaton: ItemAutomaton, words: Words, opening: np.ndarray, spans: list[list[tuple[int, int]]], names: list[set[str]]) -> None:
+    """Add the automaton's hits to the spans and names of each text; ``opening`` has the texts' first words."""
+    number = np.minimum(np.searchsorted(automaton.vocabulary, words.code), automaton.width - 1)
+    known = automaton.vocabulary[number] == words.code
+    # Only unbroken stretches of the items' own words can hold a hit.
+    breaks = np.concatenate(([True], ~known[1:] | ~known[:-1] | (words.text[1:] != words.text[:-1]), [True]))
+    edges = np.flatnonzero(breaks) if len(known) else np.empty(0, np.int64)
+    for a, b in zip(edges[:-1], edges[1:]):
+        if b - a >= automaton.shortest and known[a]:
+            text = int(words.text[a])
+            automaton.search(number[a:b].tolist(), spans[text], names[text], int(a - opening[text]))
+
+
+def _united(spans: list[tuple[int, int]]) -> list[list[int]]:
+    united: list[list[int]] = []
+    for first, end in sorted(spans):
+        if united and first <= united[-1][1]:
+            united[-1][1] = max(united[-1][1], end)
+        else:
+            united.append([first, end])
+    return united
+
+
+def _search_texts(part: BenchmarkPart, split: Splitter, texts: pa.Array, earlier: list[dict] | None) -> pa.Array:
+    """The ``HITS`` of each text in this part and, where given, in the parts searched earlier."""
     rows = []
-    for k, total in enumerate(totals.tolist()):
-        united: list[list[int]] = []
-        for first, end in sorted(spans.get(k, ())):
-            if united and first <= united[-1][1]:
-                united[-1][1] = max(united[-1][1], end)
-            else:
-                united.append([first, end])
-        cleaned = None
-        if united:
-            raw, at, parts = texts[k].as_py().encode(), 0, []
-            for first, end in united:
-                parts.append(raw[at : places[k, first]])
-                at = places[k, -end]
-            cleaned = b"".join([*parts, raw[at:]]).decode()
-        rows.append(
-            {
-                "n_words": total,
-                "spans": [{"first_word": a, "n_words": b - a} for a, b in united],
-                "item_ids": sorted(names.get(k, ())),
-                "cleaned": cleaned,
-            }
-        )
+    for i, j, data, offsets in blocks(texts):
+        words = split(data, offsets)
+        opening = np.searchsorted(words.text, np.arange(j - i + 1))
+        before = earlier[i:j] if earlier else [{"spans": [], "item_ids": []}] * (j - i)
+        spans = [[(s["first_word"], s["first_word"] + s["n_words"]) for s in row["spans"]] for row in before]
+        names = [set(row["item_ids"]) for row in before]
+        for automaton in part.automata(words):
+            _search_words(automaton, words, opening, spans, names)
+        for k in range(j - i):
+            hits, cleaned = _united(spans[k]), None
+            if hits:
+                at, kept = offsets[k], []
+                for first, end in hits:
+                    kept.append(data[at : words.start[opening[k] + first]].tobytes())
+                    at = words.end[opening[k] + end - 1]
+                cleaned = b"".join([*kept, data[at : offsets[k + 1]].tobytes()]).decode()
+            found = [{"first_word": a, "n_words": b - a} for a, b in hits]
+            rows.append({"n_words": int(opening[k + 1] - opening[k]), "spans": found, "item_ids": sorted(names[k]), "cleaned": cleaned})
     span = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])
     kind = [("n_words", pa.int64()), ("spans", pa.list_(span)), ("item_ids", pa.list_(pa.string())), ("cleaned", pa.string())]
     return pa.array(rows, pa.struct(kind))
 
 
-def benchmark_hits(benchmark: DataFrame, text: Column, window: int = WINDOW, item: str = "item_id", item_text: str = "text") -> Column:
-    """What each text shares with the test items, as a struct column over ``text``.
+def _searched(part: BenchmarkPart, split: Splitter):
+    """A function of a text column and, after the first part, of the hits found so far."""
+
+    @F.arrow_udf(HITS)
+    def hits(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
+        return _search_texts(part, split, texts, earlier[0].to_pylist() if earlier else None)
+
+    return hits
+
+
+def with_benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, column: str, text: str = "text", window: int = WINDOW, item: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """``docs`` with a struct ``column``: what each text shares with the test items.
 
     Words are runs of letters and digits, with A-Z read as a-z. ``spans`` are the united runs of
     words that lie in a window of an item, ``item_ids`` the items (sorted as strings) and
@@ -192,33 +273,16 @@ def benchmark_hits(benchmark: DataFrame, text: Column, window: int = WINDOW, ite
     are ignored; a missing item id reads as an empty name. A NULL text has no words.
     """
     split = Splitter(PUNCTUATION, fold_case=True)
-    parts: list[list[tuple[str, np.ndarray]]] = [[]]
-    total = held = 0
-    for row in benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.col(item_text)).toLocalIterator():
-        codes = np.concatenate([split(data, offsets).code for *_, data, offsets in blocks(pa.array([row[1]], pa.string()))])
-        if held and held + len(codes) > BLOCK_WORDS:
-            parts.append([])
-            held = 0
-        if len(codes):
-            parts[-1].append((row[0], codes))
-        held, total = held + len(codes), total + len(codes)
-        if total > MAX_BENCHMARK_WORDS:
-            raise ValueError(f"the benchmark has more than {MAX_BENCHMARK_WORDS} words; search it in parts")
-    parts = [part for part in parts if part]
-    ready = [ItemAutomaton(part, window) for part in parts] if len(parts) < 2 else None
-
-    @F.arrow_udf(HITS)
-    def hits(texts: pa.Array) -> pa.Array:
-        automata = ready if ready is not None else (ItemAutomaton(part, window) for part in parts)
-        if not parts:
-            automata = [ItemAutomaton([("", np.zeros(1, np.uint64))], 1)]
-        return _search_all(texts, split, automata)
-
-    return hits(text)
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.col(item_text))
+    for n, part in enumerate(_benchmark_parts(items, split, window)):
+        # Each pass is written before the next, so a task holds one part at a time.
+        docs, given = (pinned(docs), [text, column]) if n else (docs, [text])
+        docs = docs.withColumn(column, _searched(part, split)(*given))
+    return docs
 
 
 def hit_words(hits: Column) -> Column:
-    """Number of words in the spans of ``benchmark_hits``."""
+    """Number of words in the spans of ``with_benchmark_hits``."""
     return F.aggregate(hits["spans"], F.lit(0).cast("bigint"), lambda total, span: total + span["n_words"])
 
 
@@ -229,15 +293,15 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str =
     all columns stay as they are.
     """
     found = unused_name(docs, "_benchmark_hits")
-    searched = docs.withColumn(found, benchmark_hits(benchmark, F.col(text)))
+    searched = with_benchmark_hits(docs, benchmark, found, text)
     kept = searched.where(hit_words(F.col(found)) <= max_coverage * F.col(found)["n_words"])
     return kept.withColumn(text, F.coalesce(F.col(found)["cleaned"], F.col(text))).select(*docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its words, those it shares with test items, and a digest of the items."""
-    hits = benchmark_hits(read_table(spark, data_dir, "benchmark"), F.col("text"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", hits.alias("hits"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), "hits")
     return found.select(
         "doc_id",
         F.col("hits")["n_words"].alias("n_words"),
