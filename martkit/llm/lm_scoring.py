@@ -29,6 +29,8 @@ from martkit.sources.tables import read_table
 BUCKET_PAIRS = 1_500_000
 #: A word or pair is common if it would fill this share of a bucket. That only evens out the buckets.
 COMMON_SHARE = 0.25
+#: Most words, and most pairs, that can be common, as the tasks get a list of them (24 bytes each).
+MAX_COMMON = 2_000_000
 #: Weight of the uniform distribution over the vocabulary, in words.
 PRIOR_WORDS = 100.0
 #: Bytes of text in a block.
@@ -77,10 +79,11 @@ def _counts(docs: DataFrame, split: Splitter, common: np.ndarray | None = None)
 
 def _frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Codes that occur ``least`` times, in ascending order, and their counts."""
-    found = counted.where(F.col("n") >= least).toPandas()
-    codes = found["code"].to_numpy(np.int64).view(np.uint64)
+    found = counted.where(F.col("n") >= least).toArrow()
+    codes, n, n_target = (found[column].to_numpy() for column in ("code", "n", "n_target"))
+    codes = codes.view(np.uint64)
     order = np.argsort(codes)
-    return codes[order], found[["n", "n_target"]].to_numpy(float)[order]
+    return codes[order], np.column_stack([n, n_target]).astype(float)[order]
 
 
 def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "text", target: str = "target") -> DataFrame:
@@ -96,7 +99,8 @@ def cross_entropy_difference(docs: DataFrame, key: str = "doc_id", text: str = "
     size_ = counted.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("pairs")).first()
     base = PRIOR_WORDS / max(1, size_["words"])
     buckets = max(12, -(-int(size_["pairs"]) // BUCKET_PAIRS))
-    least = max(2.0, COMMON_SHARE * size_["pairs"] / buckets)
+    # All counts add up to the number of pairs, so no more than MAX_COMMON of them can reach its share.
+    least = max(2.0, COMMON_SHARE * size_["pairs"] / buckets, size_["pairs"] / MAX_COMMON)
     common, after = _frequent(counted, least)
     # The first word of a common pair is common, too.
     pairs, together = _frequent(_counts(rows, split, common), least) if len(common) else (common, after)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm import graph, lm_scoring, minhash, sharding, url_filter
@@ -143,7 +144,9 @@ def test_texts_like_the_target_score_higher(spark):
     assert lm_scoring.cross_entropy_difference(docs.where(F.lit(False))).count() == 0
 
 
-def test_target_scores_match_brute_force_with_common_words_and_pairs(spark):
+@pytest.mark.parametrize("most", [2_000_000, 5])
+def test_target_scores_match_brute_force_with_common_words_and_pairs(spark, monkeypatch, most):
+    monkeypatch.setattr(lm_scoring, "MAX_COMMON", most)
     texts = [prose(k, 40) + (["of", "the", *prose(k + 500, 1)] * (k % 9) if k > 60 else []) for k in range(120)]
     good = [k % 3 == 0 for k in range(120)]
     pairs = [Counter(zip(t, t[1:])) for t in texts]
