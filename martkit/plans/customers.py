@@ -13,6 +13,7 @@ rows have been reduced to a handful. Means that are reported rounded are compute
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from martkit.operators.expand import repeat_rows
 from martkit.operators.joins import join_inline_lookup
 from martkit.operators.metrics import attach_metrics, conditional_counts
 from martkit.operators.quality import enforce, rule_violations
-from martkit.session import require_checkpoint_dir
 from martkit.sources.sinks import save_report
 from martkit.sources.tables import read_table
 
@@ -435,13 +435,14 @@ def _read(spark, data_dir, name, fmt="parquet"):
     return read_table(spark, data_dir, name, fmt)
 
 
-def _checked(df: DataFrame, checks) -> DataFrame:
-    """Pin ``df`` with a reliable checkpoint, fail if any check is broken, return the pinned rows."""
-    require_checkpoint_dir(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
-    for name, count in enforce(checks(pinned)):
-        log.info("check %s=%d", name, count)
-    return pinned
+def _unbroken(checks: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], None]:
+    """A check of written rows that fails if any count of ``checks`` is above 0."""
+
+    def check(written: DataFrame) -> None:
+        for name, count in enforce(checks(written)):
+            log.info("check %s=%d", name, count)
+
+    return check
 
 
 def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,8 +465,8 @@ def contact_validation(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
     ``fmt="csv"`` reads ``users.csv`` with a header and the declared schema (phones as text).
     """
-    contacts = _checked(contact_validation_table(_read(spark, data_dir, "users", fmt)), contact_rule_violations)
-    return save_report(spark, contacts, "contact_validation", out)
+    contacts = contact_validation_table(_read(spark, data_dir, "users", fmt))
+    return save_report(spark, contacts, "contact_validation", out, check=_unbroken(contact_rule_violations))
 
 
 def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,8 +479,8 @@ def quality_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_payment_mart(spark: SparkSession, data_dir: str, fmt: str = "parquet", out: str | None = None) -> DataFrame:
     """Build the payment mart, check it (no repeated user ids, no NULL totals) and write it."""
     users, transactions = _read(spark, data_dir, "users", fmt), _read(spark, data_dir, "transactions", fmt)
-    mart = _checked(user_payment_mart_table(users, transactions), payment_mart_checks)
-    return save_report(spark, mart, "user_payment_mart", out)
+    mart = user_payment_mart_table(users, transactions)
+    return save_report(spark, mart, "user_payment_mart", out, check=_unbroken(payment_mart_checks))
 
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,8 +506,8 @@ def previous_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_mart(spark: SparkSession, data_dir: str, fmt: str = "parquet", out: str | None = None) -> DataFrame:
     """Build the activity mart, check it (no NULL ids or metrics) and write it."""
     users, transactions, activity = (_read(spark, data_dir, n, fmt) for n in ("users", "transactions", "user_activity"))
-    mart = _checked(user_activity_mart_table(users, transactions, activity), activity_mart_checks)
-    return save_report(spark, mart, "user_activity_mart", out)
+    mart = user_activity_mart_table(users, transactions, activity)
+    return save_report(spark, mart, "user_activity_mart", out, check=_unbroken(activity_mart_checks))
 
 
 def customer_360(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

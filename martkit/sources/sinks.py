@@ -1,7 +1,7 @@
 """Sinks that replace a table without deleting anything.
 
 Every write goes to a fresh ``run=<run id>`` folder under the table's folder and only becomes
-visible once Spark's commit has written ``_SUCCESS``; the newest committed run is the current
+visible once its ``_SUCCESS`` file is there; the newest committed run is the current
 table. A job that stops half way leaves no visible partial table, a rerun simply commits a newer
 run, and readers never see a mix of two runs. Old runs are kept for the operator's retention
 policy to expire.
@@ -9,6 +9,7 @@ policy to expire.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,13 @@ def write_snapshot(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     max_records_per_file: int | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Write ``df`` as a new run of the table at ``target`` and return that run's path.
 
     ``max_records_per_file`` caps rows per output file, so large partitions become several
-    files of bounded size instead of one huge file per task.
+    files of bounded size instead of one huge file per task. ``check`` gets the rows as written and
+    raises an error if they are wrong; such a run stays in its folder but is never committed.
     """
     path = f"{target.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
     writer = df.write.mode("errorifexists").format(fmt)
@@ -37,7 +40,13 @@ def write_snapshot(
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if check:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.save(path)
+    if check:
+        check(df.sparkSession.read.format(fmt).load(path))
+        marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        marker.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
     return path
 
 
@@ -71,12 +80,14 @@ def save_report(
     out: str | None = None,
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Write ``df`` as the new current run of report ``name`` and return it as read back.
 
     The catalog's view ``name`` then shows this run, so readers find the current report by its name.
+    If ``check`` raises an error on the written rows, the report's previous run stays the current one.
     """
-    path = write_snapshot(df, f"{output_root(spark, out)}/{name}", partition_by, max_records_per_file=max_records_per_file)
+    path = write_snapshot(df, f"{output_root(spark, out)}/{name}", partition_by, max_records_per_file=max_records_per_file, check=check)
     written = spark.read.parquet(path)
     # Keep the producer's column order (partition columns come back last otherwise).
     columns = ", ".join(f"`{c}`" for c in df.columns)

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from martkit.session import output_root, shared_dir
 from martkit.sources.sinks import FolderStore, committed_runs, read_current, save_report, write_snapshot
 
@@ -25,6 +27,19 @@ def test_reports_keep_column_order_and_default_under_shared_folder(spark, out_di
     assert output_root(spark).startswith(shared_dir(spark))
 
 
+def test_a_run_that_fails_its_check_never_becomes_current(spark, out_dir):
+    def check(written):
+        if written.where("x < 0").count():
+            raise ValueError("negative")
+
+    save_report(spark, spark.createDataFrame([(1,)], "x int"), "checked_report", out_dir, check=check)
+    with pytest.raises(ValueError, match="negative"):
+        save_report(spark, spark.createDataFrame([(-1,)], "x int"), "checked_report", out_dir, check=check)
+    assert [r.x for r in spark.table("checked_report").collect()] == [1]
+    assert [r.x for r in read_current(spark, out_dir + "/checked_report").collect()] == [1]
+    assert len(os.listdir(out_dir + "/checked_report")) == 2
+
+
 def test_folder_store_replaces(spark, out_dir):
     store = FolderStore(out_dir)
     assert not store.exists(spark, "p")
