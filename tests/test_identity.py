@@ -79,6 +79,25 @@ def test_misspelt_records_find_their_customer(spark):
     assert abs(linked["probability"].mean() - right) < 0.05 and found["probability"].isna().equals(found["linked_id"].isna())
 
 
+def test_a_common_name_is_not_compared_with_all_its_bearers(spark):
+    """Made-up customers with the same ends in name and e-mail; each record has one slip in both texts."""
+    ids = range(1500)
+    code = lambda k: f"{k * 7919 % 100_003:05d}"
+    on_file = spark.createDataFrame([(k, f"Anna {code(k)}sen", f"anna.{code(k)}.post@mail.example") for k in ids], "customer_id long, name string, email string")
+    records = spark.createDataFrame([(k, f"Anna {code(k)}ksen", f"anna.{code(k)[:2]}x{code(k)[2:]}.post@mail.example") for k in ids], "record_id long, name string, email string")
+    pairs = identity.candidate_pairs(records, on_file)
+    assert pairs.where("record_id = customer_id").count() == len(ids) and pairs.count() < 5 * len(ids)
+    linked = identity.link_records(records.toDF("record_id", "record_name", "record_email"), on_file.withColumnRenamed("name", "customer_name"))
+    assert linked.where("record_id = linked_id").count() == len(ids)
+
+
+def test_a_name_links_records_without_email(spark):
+    """Made-up customers, of whom two share a name: neither is likelier than not."""
+    records = spark.createDataFrame([(1, "Ana Brisk", None), (2, "Tom Delow", " ")], "record_id long, record_name string, record_email string")
+    on_file = spark.createDataFrame([(5, "anna brisk", None), (6, "Tom Dellow", None), (7, "Tom Dellow", "")], "customer_id long, customer_name string, email string")
+    assert {r["record_id"]: r["linked_id"] for r in identity.link_records(records, on_file).collect()} == {1: 5, 2: None}
+
+
 def test_nothing_to_link(spark):
     records = spark.createDataFrame([(1, "a", None)], "record_id long, record_name string, record_email string")
     nobody = spark.createDataFrame([], "customer_id long, customer_name string, email string")
