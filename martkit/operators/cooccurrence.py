@@ -24,9 +24,3 @@ def pair_counts(members: DataFrame, group: str, item: str, slice_items: int = SL
     repeated = sized.select(group, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slices") - 1)).alias("_slice"), F.col(item).alias("b"))
     pairs = dealt.join(repeated, [group, "_slice"]).where("a < b")
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b`` and more) with each pair in both orders."""
-    rest = [c for c in pairs.columns if c not in ("a", "b")]
-    return pairs.select(F.inline(F.array(F.struct("a", "b", *rest), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), *rest))))

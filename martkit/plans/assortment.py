@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import exact
-from martkit.operators.cooccurrence import both_ways, pair_counts
+from martkit.operators.cooccurrence import pair_counts
 from martkit.operators.ranking import with_running_totals
 from martkit.session import require_checkpoint_dir
 from martkit.sources.tables import read_table
@@ -92,6 +92,26 @@ def bought_products(orders: DataFrame, items: DataFrame, products: DataFrame, cu
     return known.join(sold, "order_id").select("customer_id", "product_id").distinct()
 
 
+def related_products(bought: DataFrame, total: int, neighbours: int) -> DataFrame:
+    """``(product_id, related)``: the products that speak for each other most, with weight and number of buyers.
+
+    Histories are sent to the tasks that count their products, once to each, so that pairs of products
+    are counted where they are made. There are far more pairs than history rows.
+    """
+    blocks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    product = F.struct("product_id", "buyers")
+    owned = bought.groupBy("customer_id", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(product).alias("own"))
+    histories = bought.groupBy("customer_id").agg(F.collect_list(product).alias("history")).where(F.size("history") > 1)
+    sent = owned.join(histories, "customer_id").repartition(blocks, "block")
+    made = sent.select("block", F.explode("own").alias("a"), "history").select("block", "a", F.explode("history").alias("b")).where("a.product_id <> b.product_id")
+    pairs = made.groupBy("block", F.col("a.product_id").alias("a"), F.col("a.buyers").alias("buyers_a"), F.col("b.product_id").alias("b"), F.col("b.buyers").alias("buyers_b")).agg(F.count(F.lit(1)).alias("together"))
+    expected = F.col("buyers_a").cast("double") * F.col("buyers_b") / total
+    weighed = pairs.withColumn("weight", F.log((F.col("together") + PRIOR_CUSTOMERS) / (expected + PRIOR_CUSTOMERS))).where("weight > 0")
+    nearest = Window.partitionBy("block", "a").orderBy(F.col("weight").desc(), "b")
+    kept = weighed.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
+    return kept.groupBy("block", F.col("a").alias("product_id")).agg(F.collect_list(F.struct(F.col("b").alias("product_id"), F.col("buyers_b").alias("buyers"), "weight")).alias("related")).drop("block")
+
+
 def recommendations_table(customers: DataFrame, bought: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``(customer_id, recommendation_rank, product_id, score)``: ``k`` products that each customer hasn't bought yet.
 
@@ -102,21 +122,19 @@ def recommendations_table(customers: DataFrame, bought: DataFrame, k: int = 5, n
     bought = _pinned(bought)
     buyers = _pinned(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
     total = bought.agg(F.count_distinct("customer_id")).scalar()
-    pairs = pair_counts(bought, "customer_id", "product_id")
-    pairs = pairs.join(buyers.toDF("a", "buyers_a"), "a").join(buyers.toDF("b", "buyers_b"), "b")
-    expected = F.col("buyers_a").cast("double") * F.col("buyers_b") / total
-    weight = F.log((F.col("together") + PRIOR_CUSTOMERS) / (expected + PRIOR_CUSTOMERS))
-    related = both_ways(pairs.select("a", "b", weight.alias("weight")).where("weight > 0"))
-    nearest = Window.partitionBy("a").orderBy(F.col("weight").desc(), "b")
-    related = related.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
-    suggested = bought.join(related.select(F.col("a").alias("product_id"), "b", "weight"), "product_id").groupBy("customer_id", F.col("b").alias("product_id")).agg(F.sum("weight").alias("weight"))
+    known = _pinned(bought.join(buyers, "product_id"))
+    related = related_products(known, total, neighbours)
+    suggested = known.join(related, "product_id").select("customer_id", "related")
 
     # Of the most popular products, k at least are new to a customer who has bought no more than the rest of the list.
     popular = buyers.orderBy(F.col("buyers").desc(), "product_id").limit(k + neighbours)
-    everyone = popular.agg(F.collect_list("product_id").alias("listed")).scalar()
-    offered = customers.select("customer_id").distinct().select("customer_id", F.explode(everyone).alias("product_id"), F.lit(0.0).alias("weight"))
-    candidates = suggested.union(offered).groupBy("customer_id", "product_id").agg(F.sum("weight").alias("weight"))
-    new = candidates.join(bought, ["customer_id", "product_id"], "left_anti").join(buyers, "product_id")
+    everyone = popular.agg(F.collect_list(F.struct("product_id", "buyers", F.lit(0.0).alias("weight"))).alias("listed")).scalar()
+    offered = customers.select("customer_id").distinct().select("customer_id", everyone.alias("related"))
+    # A product of the customer's own has no weight, so it drops out where the suggestions are added up.
+    own = known.select("customer_id", F.array(F.struct("product_id", "buyers", F.lit(None).cast("double").alias("weight"))).alias("related"))
+    lists = suggested.union(offered).union(own).repartition("customer_id")
+    candidates = lists.select("customer_id", F.inline("related")).groupBy("customer_id", "product_id", "buyers")
+    new = candidates.agg(F.sum("weight").alias("weight"), F.bool_or(F.col("weight").isNull()).alias("owned")).where("NOT owned")
     scored = new.withColumn("score", F.log(F.col("buyers") / total) + F.col("weight"))
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
     ranked = scored.withColumn("recommendation_rank", F.row_number().over(best)).where(F.col("recommendation_rank") <= k)

@@ -68,6 +68,22 @@ def test_recommendations_find_what_customers_go_on_to_buy(spark):
     assert suggested[9999][0] == 1000
 
 
+def test_pairs_of_bought_products_are_counted_where_they_are_made(spark, capsys):
+    """Made-up histories, one of them long: its pairs are right, and none is sent to another task."""
+    histories = {0: range(300), 1: range(0, 300, 7), 2: [7, 14], 3: [9]}
+    buyers = Counter(p for items in histories.values() for p in items)
+    rows = [(c, p, buyers[p]) for c, items in histories.items() for p in items]
+    related = assortment.related_products(spark.createDataFrame(rows, "customer_id long, product_id long, buyers long"), 4, 400)
+    together = Counter((a, b) for items in histories.values() for a in items for b in items if a != b)
+    weights = {(a, b): np.log((n + 5) / (buyers[a] * buyers[b] / 4 + 5)) for (a, b), n in together.items()}
+    found = {(r["product_id"], b["product_id"]): b["weight"] for r in related.collect() for b in r["related"]}
+    assert found == pytest.approx({pair: weight for pair, weight in weights.items() if weight > 0})
+    capsys.readouterr()
+    related.explain()
+    after_pairs = capsys.readouterr().out.split("Initial Plan")[-1].split("Generate explode(history")[0]
+    assert "Window" in after_pairs and "Exchange" not in after_pairs
+
+
 def test_recommendations_on_given_orders(spark, sf001):
     rows = assortment.customer_product_recommendations(spark, sf001)
     customers = spark.read.parquet(f"{sf001}/customers.parquet").count()
