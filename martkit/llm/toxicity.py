@@ -30,6 +30,8 @@ MAX_TRAINING_ROWS = 16_000
 DISCOUNT = 4.0
 #: Lengths in words of the passages that are compared.
 PASSAGES = (1, 4)
+#: Bytes of text that a task measures at a time; its working memory is many times that.
+MEASURED_BYTES = 1 << 18
 
 
 _LARGEST = np.iinfo(np.uint64).max
@@ -172,7 +174,7 @@ def toxicity_score(examples: DataFrame, text: Column) -> Column:
 
     def features(values: pa.Array) -> np.ndarray:
         found = [np.zeros((0, 2 + len(PASSAGES)))]
-        for i, j, data, offsets in blocks(values):
+        for i, j, data, offsets in blocks(values, MEASURED_BYTES):
             words = split(data, offsets)
             found.append(_features(model.differences(words), words.text, j - i))
         return np.concatenate(found)
