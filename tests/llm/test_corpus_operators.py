@@ -23,6 +23,20 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{k: 0 for k in range(61)}, **{k: 1000 for k in range(1000, 1080)}}
 
 
+def test_few_links_are_contracted_in_one_step(spark, monkeypatch):
+    """Links in every order, over numbers and texts, with few jobs; both ways give the same components."""
+    ends = np.random.default_rng(3).integers(0, 900, (500, 2)).tolist() + [[k, k - 1] for k in range(2000, 1900, -1)]
+    links = spark.createDataFrame(ends, "a long, b long")
+    pins = []
+    monkeypatch.setattr(graph, "pinned", lambda df, pin=graph.pinned: pins.append(df) or pin(df))
+    few = {r["node"]: r["component"] for r in graph.components(links).collect()}
+    assert len(pins) == 2
+    texts = graph.components(links.select(F.format_string("n%04d", "a").alias("a"), F.format_string("n%04d", "b").alias("b")))
+    assert {int(r["node"][1:]): int(r["component"][1:]) for r in texts.collect()} == few
+    monkeypatch.setattr(graph, "FEW_LINKS", 400)  # so the first rounds are shuffled
+    assert {r["node"]: r["component"] for r in graph.components(links).collect()} == few
+
+
 def test_near_copies_share_a_class(spark):
     texts = list(ODD)
     for seed in range(12):
