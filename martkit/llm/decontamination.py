@@ -259,7 +259,9 @@ def _searched(part: BenchmarkPart, split: Splitter):
     def hits(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
         return _search_texts(part, split, texts, earlier[0].to_pylist() if earlier else None)
 
-    return hits
+    # Spark repeats a deterministic function in each filter on its result. Every text is to be searched
+    # once, by one Python worker for each task.
+    return hits.asNondeterministic()
 
 
 def with_benchmark_hits(

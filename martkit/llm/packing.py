@@ -128,8 +128,9 @@ def pack_pieces(
     """
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = pack_lengths(counts, tokens, documents or tokens, attention or tokens**2)
-    spark = pieces.sparkSession
-    table = spark.createDataFrame(places, "length bigint, first bigint, n bigint, sequence bigint, offset bigint")
+    # An Arrow table becomes rows of the plan, which need no Python workers to be read.
+    columns = np.array(places, np.int64).reshape(-1, 5).T
+    table = pieces.sparkSession.createDataFrame(pa.table([*map(pa.array, columns)], ["length", "first", "n", "sequence", "offset"]))
     ranked = numbered(pieces, ["length"], order, "_number")
     # The table has at most a few rows for each possible length.
     found = ranked.join(F.broadcast(table), "length").where("_number >= first AND _number < first + n")
